@@ -13,7 +13,10 @@ small updates is pre-reduced before the shuffle instead of landing in one task.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import tempfile
+import uuid
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,23 +32,94 @@ from carewright.sources.bundles import (
 )
 from carewright.sources.valuesets import load_valuesets, read_valueset_files
 
+# Code lists per value-set input (keyed by the files' signature), shared by jobs in a process.
+_CODE_CACHE: dict[str, dict[str, list[str]]] = {}
+
 # Literal code lists above this size are matched with a broadcast join instead.
 MAX_LITERAL_CODES = 20_000
 
 
 def merge_versions(leaves: DataFrame) -> DataFrame:
     """One row per ``(patient_id, resource_type, resource_id)``: the winning version."""
-    win = F.max(F.struct("received_at", "bundle_id", "pos", "json")).alias("w")
+    win = F.max(F.struct("received_at", "bundle_id", "pos", "last_updated", "json")).alias("w")
     return leaves.groupBy("patient_id", "resource_type", "resource_id").agg(win).select(
         "patient_id",
         "resource_type",
         "resource_id",
         F.col("w.bundle_id").alias("bundle_id"),
         F.col("w.received_at").alias("received_at"),
+        F.col("w.last_updated").alias("last_updated"),
         F.col("w.json").alias("json"),
     )
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    Only a local session without the setting gets a fresh scratch folder of its own; on a
+    cluster the setting is required, since node-local folders do not survive executor loss.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if d:
+        return d.removeprefix("file:") if d.startswith("file:/") else d
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+    d = tempfile.mkdtemp(prefix="carewright-")
+    spark.conf.set("spark.checkpoint.dir", d)
+    spark.sparkContext.setCheckpointDir(d)
+    return d
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_signature(spark: SparkSession, path: str) -> str:
+    """Digest of a path's files (names, sizes, modification times) to key derived tables."""
+    p, fs = _hadoop_fs(spark, path)
+    parts = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
+
+
+def _code_version() -> str:
+    """Digest of the modules that shape the derived tables, so a changed parser never reads
+    tables written by an older one."""
+    here = os.path.dirname(os.path.abspath(__file__))
+    files = ["store.py", "schemas.py", "operators/resources.py", "sources/bundles.py", "functions/fhirtime.py"]
+    h = hashlib.sha256()
+    for f in files:
+        with open(os.path.join(here, f), "rb") as fh:
+            h.update(fh.read())
+    return h.hexdigest()[:12]
+
+
+CODE_VERSION = _code_version()
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_fs(spark, path + "/_SUCCESS")
+    return bool(fs.exists(p))
+
+
+def spread_input(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin a landing table that arrives in fewer splits than there are cores.
+
+    Parsing is the heaviest per-row work; a small landing table stored as one Parquet row group
+    would otherwise be parsed by a single task.  Large inputs already arrive in many splits and
+    are left as they are, so no raw text is shuffled at scale.
+    """
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 class ClinicalStore:
     """Ingested patient files and value sets, exposed as typed DataFrames."""
 
@@ -55,20 +129,32 @@ class ClinicalStore:
         bundles: DataFrame,
         valueset_files: DataFrame | None = None,
         max_depth: int = DEFAULT_MAX_DEPTH,
+        current_path: str | None = None,
     ):
+        """``current_path``: where the merged resources are written once and then read by
+        every job on the same input (a Parquet table partitioned by resource type)."""
+        self.current_path = current_path
         self.spark = spark
-        self.bundles = bundles
+        self.bundles = spread_input(spark, bundles)
         self.valueset_files = valueset_files
         self.max_depth = max_depth
         self._codes: dict[str, list[str]] | None = None
+        self.codes_key: str | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "ClinicalStore":
         """Read ``patient_bundles`` and ``valueset_files`` Parquet tables from ``folder``."""
-        bundles = read_patient_bundles(spark, os.path.join(folder, "patient_bundles.parquet"))
+        bundle_path = os.path.join(folder, "patient_bundles.parquet")
+        bundles = read_patient_bundles(spark, bundle_path)
         vs_path = os.path.join(folder, "valueset_files.parquet")
         valuesets = read_valueset_files(spark, vs_path) if os.path.exists(vs_path) else None
-        return cls(spark, bundles, valuesets, **kw)
+        if kw.pop("materialize", True) and "current_path" not in kw:
+            sig = path_signature(spark, bundle_path)
+            kw["current_path"] = os.path.join(shared_folder(spark), "carewright-ingest", f"{sig}-{CODE_VERSION}", "current")
+        store = cls(spark, bundles, valuesets, **kw)
+        if valuesets is not None:
+            store.codes_key = path_signature(spark, vs_path)
+        return store
 
     # ---- files ---------------------------------------------------------------------------
     @cached_property
@@ -84,73 +170,98 @@ class ClinicalStore:
     @cached_property
     def current(self) -> DataFrame:
         """Winning version per resource: ``(patient_id, resource_type, resource_id, bundle_id,
-        received_at, json)``."""
-        return merge_versions(self.kept)
+        received_at, last_updated, json)``.
+
+        With a ``current_path`` the merge runs once per input and is written there (partitioned
+        by resource type, so each typed table reads only its own files); later jobs read it.
+        This also cuts the lineage back to the raw files.
+        """
+        return self._materialized("current", lambda: merge_versions(self.kept), partition_by="resource_type")
+
+    def _materialized(self, name: str, build, partition_by: str | None = None) -> DataFrame:
+        """Write ``build()`` once under the store's folder and read it back.
+
+        Derived tables are keyed by the input's signature, so every job on the same input reads
+        them instead of re-parsing the files, and their plans start from a plain Parquet scan.
+        """
+        if not self.current_path:
+            return build()
+        path = os.path.join(os.path.dirname(self.current_path), name)
+        if not _committed(self.spark, path):
+            p, fs = _hadoop_fs(self.spark, path)
+            if fs.exists(p):
+                # An earlier run stopped half-way: write next to it rather than over it.
+                path = f"{path}-{uuid.uuid4().hex[:8]}"
+            writer = build().write
+            if partition_by:
+                writer = writer.partitionBy(partition_by)
+            writer.parquet(path)
+        return self.spark.read.parquet(path)
 
     # ---- typed tables ----------------------------------------------------------------------
     @cached_property
     def patient(self) -> DataFrame:
-        return R.patients(self.current)
+        return self._materialized("patient", lambda: R.patients(self.current))
 
     @cached_property
     def encounter(self) -> DataFrame:
-        return R.encounters(self.current)
+        return self._materialized("encounter", lambda: R.encounters(self.current))
 
     @cached_property
     def observation(self) -> DataFrame:
-        return R.observations(self.current)
+        return self._materialized("observation", lambda: R.observations(self.current))
 
     @cached_property
     def condition(self) -> DataFrame:
-        return R.conditions(self.current, self.patient)
+        return self._materialized("condition", lambda: R.conditions(self.current, self.patient))
 
     @cached_property
     def procedure(self) -> DataFrame:
-        return R.procedures(self.current, self.patient)
+        return self._materialized("procedure", lambda: R.procedures(self.current, self.patient))
 
     @cached_property
     def service_request(self) -> DataFrame:
-        return R.service_requests(self.current)
+        return self._materialized("service_request", lambda: R.service_requests(self.current))
 
     @cached_property
     def medication_request(self) -> DataFrame:
-        return R.medication_requests(self.current)
+        return self._materialized("medication_request", lambda: R.medication_requests(self.current))
 
     @cached_property
     def medication_dispense(self) -> DataFrame:
-        return R.medication_dispenses(self.current)
+        return self._materialized("medication_dispense", lambda: R.medication_dispenses(self.current))
 
     @cached_property
     def medication(self) -> DataFrame:
-        return R.medications(self.current)
+        return self._materialized("medication", lambda: R.medications(self.current))
 
     @cached_property
     def allergy(self) -> DataFrame:
-        return R.allergies(self.current, self.patient)
+        return self._materialized("allergy", lambda: R.allergies(self.current, self.patient))
 
     @cached_property
     def coverage(self) -> DataFrame:
-        return R.coverages(self.current)
+        return self._materialized("coverage", lambda: R.coverages(self.current))
 
     @cached_property
     def device_request(self) -> DataFrame:
-        return R.device_requests(self.current)
+        return self._materialized("device_request", lambda: R.device_requests(self.current))
 
     @cached_property
     def device(self) -> DataFrame:
-        return R.devices(self.current)
+        return self._materialized("device", lambda: R.devices(self.current))
 
     @cached_property
     def device_use(self) -> DataFrame:
-        return R.device_use_statements(self.current, self.device)
+        return self._materialized("device_use", lambda: R.device_use_statements(self.current, self.device))
 
     @cached_property
     def location(self) -> DataFrame:
-        return R.locations(self.current)
+        return self._materialized("location", lambda: R.locations(self.current))
 
     @cached_property
     def provenance(self) -> DataFrame:
-        return R.provenances(self.current)
+        return self._materialized("provenance", lambda: R.provenances(self.current))
 
     # ---- terminology ---------------------------------------------------------------------
     @cached_property
@@ -165,6 +276,8 @@ class ClinicalStore:
         The terminology is bounded by the shipped value-set files, not by patient data, so it is
         read once per store and kept as literal lists; its size is checked first.
         """
+        if self._codes is None and self.codes_key in _CODE_CACHE:
+            self._codes = _CODE_CACHE[self.codes_key]
         if self._codes is None:
             n = self.terminology.count()
             if n > MAX_LITERAL_CODES:
@@ -174,11 +287,12 @@ class ClinicalStore:
             for row in rows:
                 out.setdefault(row["name"], set()).add(row["k"])
             self._codes = {k: sorted(v) for k, v in out.items()}
+            if self.codes_key:
+                _CODE_CACHE[self.codes_key] = self._codes
         keys: set[str] = set()
         for name in names:
-            if name not in self._codes:
-                raise KeyError(f"unknown value set {name!r}")
-            keys.update(self._codes[name])
+            # A set absent from the shipped files matches nothing.
+            keys.update(self._codes.get(name, ()))
         return sorted(keys)
 
     def known_sets(self) -> set[str]:
