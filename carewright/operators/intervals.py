@@ -14,12 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_EPOCH = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
 def epoch_ms(ts: Column) -> Column:
     """Milliseconds since 1970-01-01 of a ``timestamp_ntz`` (time-zone independent)."""
-    return F.timestamp_diff("MILLISECOND", _EPOCH, ts)
+    return F.timestamp_diff("MILLISECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), ts)
 
 
 def band_join(
