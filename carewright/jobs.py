@@ -15,6 +15,7 @@ from carewright.plans import cervical, common, frailty, hospitalization, ingest,
 from carewright.sources.runs import read_measure_runs
 from carewright.sources.valuesets import load_valuesets, read_valueset_files
 from carewright.store import ClinicalStore
+from carewright.streaming.bundles_stream import run_bundle_stream_ingest, run_cervical_screening_stream, stream_root
 
 
 def _store(spark: SparkSession, folder: str) -> ClinicalStore:
@@ -285,3 +286,16 @@ def evaluate_measure_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def render_measure_results(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.render_measure_results(_store(spark, folder))
+
+
+# ---- streaming -----------------------------------------------------------------------------
+def bundle_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    landing = os.path.join(folder, "patient_bundles.parquet")
+    return run_bundle_stream_ingest(spark, landing, stream_root(spark, "ingest", landing))
+
+
+def cervical_screening_stream(spark: SparkSession, folder: str) -> DataFrame:
+    landing = os.path.join(folder, "patient_bundles.parquet")
+    valuesets = read_valueset_files(spark, os.path.join(folder, "valueset_files.parquet"))
+    results = run_cervical_screening_stream(spark, landing, valuesets, stream_root(spark, "cervical", landing))
+    return results.select("patient_id", "initial_population", "denominator", "denominator_exclusion", "numerator")

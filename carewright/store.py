@@ -130,12 +130,14 @@ class ClinicalStore:
         valueset_files: DataFrame | None = None,
         max_depth: int = DEFAULT_MAX_DEPTH,
         current_path: str | None = None,
+        kept: DataFrame | None = None,
     ):
         """``current_path``: where the merged resources are written once and then read by
         every job on the same input (a Parquet table partitioned by resource type)."""
         self.current_path = current_path
         self.spark = spark
-        self.bundles = spread_input(spark, bundles)
+        self.bundles = spread_input(spark, bundles) if bundles is not None else None
+        self._kept = kept
         self.valueset_files = valueset_files
         self.max_depth = max_depth
         self._codes: dict[str, list[str]] | None = None
@@ -165,6 +167,8 @@ class ClinicalStore:
     @cached_property
     def kept(self) -> DataFrame:
         """Every version of every resource an owned file contributes (relatives dropped)."""
+        if self._kept is not None:
+            return self._kept
         return kept_leaves(self.files)
 
     @cached_property
