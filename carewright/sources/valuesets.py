@@ -14,6 +14,30 @@ from pyspark.sql import functions as F
 from carewright.schemas import CORRUPT, JSON_OPTIONS, VALUESET
 
 
+# The terminology table stated in SQL over ``valueset_files`` (DuckDB JSON functions); where
+# files disagree on a display, the smallest is taken.
+VALUESET_LOAD_SQL = """
+WITH readable AS (
+  SELECT json::JSON AS j FROM valueset_files
+  WHERE json_valid(json)
+    AND json_extract_string(json, '$.resourceType') = 'ValueSet'
+    AND json_extract_string(json, '$.url') IS NOT NULL
+), includes AS (
+  SELECT json_extract_string(j, '$.url') AS url, unnest(json_extract(j, '$.compose.include[*]')) AS inc
+  FROM readable
+), concepts AS (
+  SELECT url, json_extract_string(inc, '$.system') AS system,
+         unnest(json_extract(inc, '$.concept[*]')) AS c
+  FROM includes
+)
+SELECT url, regexp_extract(url, '[^/]*$') AS name, system, json_extract_string(c, '$.code') AS code,
+       min(json_extract_string(c, '$.display')) AS display
+FROM concepts
+WHERE json_extract_string(c, '$.code') IS NOT NULL
+GROUP BY url, system, json_extract_string(c, '$.code')
+"""
+
+
 def read_valueset_files(spark: SparkSession, path: str) -> DataFrame:
     """The shipped value-set files ``(file_name, json)`` stored as Parquet at ``path``."""
     return spark.read.parquet(path).select("file_name", "json")
