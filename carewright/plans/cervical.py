@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewright.functions import fhirtime as ft
+from carewright.operators.intervals import band_join
 from carewright.period import DEFAULT_PERIOD, MeasurementPeriod, date_lit, ts_lit
 from carewright.plans import common
 from carewright.store import ClinicalStore
 
+DAY_MS = 86_400_000
 REPORTABLE = ("final", "amended", "corrected", "preliminary")
 # Congenital absence of cervix, under the US-edition SNOMED system.
 ABSENT_CERVIX = "http://snomed.info/sct/731000124108|37687000"
@@ -61,27 +63,19 @@ def pap_within_5_years(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PER
 
 
 def pap_with_hpv_within_5_years(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """Five-year Paps with an HPV test starting within 24 hours either side.
-
-    An equi join on the patient with a range residual: both sides are one patient's tests.
-    """
-    paps = pap_within_5_years(store, mp).alias("p")
-    hpv = (
-        _lab_results(store, "HPVTest")
-        .select("patient_id", F.col("id").alias("hpv_id"), F.col("effective.interval.start_utc").alias("hpv_start"))
-        .where(F.col("hpv_start").isNotNull())
-        .alias("h")
-    )
-    cond = (
-        (F.col("p.patient_id") == F.col("h.patient_id"))
-        & (F.col("h.hpv_start") >= F.timestamp_add("HOUR", F.lit(-24), F.col("p.start_utc")))
-        & (F.col("h.hpv_start") <= F.timestamp_add("HOUR", F.lit(24), F.col("p.start_utc")))
+    """Five-year Paps with an HPV test starting within 24 hours either side (a band join on
+    the patient and day bucket)."""
+    paps = pap_within_5_years(store, mp).select(
+        "patient_id",
+        "observation_id",
+        F.timestamp_add("HOUR", F.lit(-24), F.col("start_utc")).alias("lo"),
+        F.timestamp_add("HOUR", F.lit(24), F.col("start_utc")).alias("hi"),
     )
-    return (
-        paps.join(hpv, cond)
-        .groupBy(F.col("p.patient_id").alias("patient_id"), F.col("p.observation_id").alias("observation_id"))
-        .agg(F.count("*").cast("int").alias("hpv_count"))
+    hpv = _lab_results(store, "HPVTest").select(
+        "patient_id", F.col("id").alias("hpv_id"), F.col("effective.interval.start_utc").alias("hpv_start")
     )
+    pairs = band_join(paps, hpv, ["patient_id"], "lo", "hi", "hpv_start", DAY_MS)
+    return pairs.groupBy("patient_id", "observation_id").agg(F.count("*").cast("int").alias("hpv_count"))
 
 
 def absence_of_cervix(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:

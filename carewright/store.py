@@ -35,6 +35,9 @@ from carewright.sources.valuesets import load_valuesets, read_valueset_files
 # Code lists per value-set input (keyed by the files' signature), shared by jobs in a process.
 _CODE_CACHE: dict[str, dict[str, list[str]]] = {}
 
+# Separator of the packed code lists (ASCII unit separator; never inside a code).
+_SEP = "\x1f"
+
 # Literal code lists above this size are matched with a broadcast join instead.
 MAX_LITERAL_CODES = 20_000
 
@@ -61,13 +64,12 @@ def shared_folder(spark: SparkSession) -> str:
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if d:
-        return d.removeprefix("file:") if d.startswith("file:/") else d
+        return d
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder")
     d = tempfile.mkdtemp(prefix="carewright-")
-    spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
-    return d
+    return spark.sparkContext.getCheckpointDir() or d
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -142,6 +144,7 @@ class ClinicalStore:
         self.max_depth = max_depth
         self._codes: dict[str, list[str]] | None = None
         self.codes_key: str | None = None
+        self._code_arrays: dict[tuple[str, ...], Column | None] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "ClinicalStore":
@@ -304,13 +307,22 @@ class ClinicalStore:
         assert self._codes is not None
         return set(self._codes)
 
+    def code_array(self, *names: str) -> Column:
+        """The named sets' keys as one constant array (built in a single expression, which
+        Catalyst folds to a literal)."""
+        key = tuple(sorted(set(names)))
+        if key not in self._code_arrays:
+            members = self.codes(*key)
+            joined = _SEP.join(members)
+            self._code_arrays[key] = F.split(F.lit(joined), _SEP) if members else None
+        return self._code_arrays[key]
+
     def in_sets(self, keys: Column, *names: str) -> Column:
         """True when any of the ``'system|code'`` keys is in one of the named sets (never null)."""
-        members = self.codes(*names)
-        if not members:
+        members = self.code_array(*names)
+        if members is None:
             return F.lit(False)
-        lit = F.array(*[F.lit(k) for k in members])
-        return F.coalesce(F.arrays_overlap(keys, lit), F.lit(False))
+        return F.coalesce(F.arrays_overlap(keys, members), F.lit(False))
 
     def any_concept_in_sets(self, concepts: Column, *names: str) -> Column:
         """For an array of per-concept key arrays: any concept with a coding in the sets."""
