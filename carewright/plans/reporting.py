@@ -51,7 +51,12 @@ def measure_summary(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD
 
 def _run_counts(store: ClinicalStore, kind: str, mp: MeasurementPeriod) -> DataFrame:
     if kind == "cervical":
-        r = cervical.cervical_screening(store, mp)
+        # Only the population flags are counted, so the per-patient lists are not built.
+        r = (
+            cervical.initial_population(store, mp)
+            .join(cervical.exclusion(store, mp), "patient_id", "left")
+            .join(cervical.numerator(store, mp), "patient_id", "left")
+        )
         exc = F.lit(None).cast("bigint")
     else:
         r = statin.statin_discharge(store, mp)
