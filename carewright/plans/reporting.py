@@ -78,7 +78,7 @@ def _run_counts(store: ClinicalStore, kind: str, mp: MeasurementPeriod) -> DataF
 def evaluate_measure_runs(store: ClinicalStore, runs: DataFrame) -> DataFrame:
     """Evaluate each requested run with its own period; each distinct period is computed once.
 
-    The request list (not patient data) is read on the driver to plan one evaluation per
+    The request list (not patient data) is read on the Spark driver to plan one evaluation per
     distinct ``(measure, period)``; the current resources are persisted so the evaluations
     share one parse of the patient files.
     """
@@ -160,5 +160,5 @@ def render_measure_results(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT
 
 
 def write_text_results(rendered: DataFrame, path: str) -> None:
-    """Write rendered results as text files, one block per patient (never via the driver)."""
+    """Write rendered results as text files, one block per patient (never through the Spark driver)."""
     rendered.select("text").write.mode("overwrite").text(path)

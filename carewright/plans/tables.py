@@ -15,6 +15,9 @@ from carewright.operators.intervals import collapse_intervals
 from carewright.plans import common
 from carewright.store import ClinicalStore
 
+# Terminology tables up to this many codes are broadcast; larger ones take a shuffle join.
+MAX_BROADCAST_CODES = 2_000_000
+
 CODED_ELEMENT = {
     "Encounter": "type_codes",
     "Observation": "codes",
@@ -141,9 +144,9 @@ def valueset_membership(store: ClinicalStore) -> DataFrame:
     The terminology is broadcast (bounded by the value-set files); the distinct is keyed by the
     resource, which is how the merged resources are already partitioned.
     """
-    terms = F.broadcast(
-        store.terminology.select(F.concat("system", F.lit("|"), "code").alias("key"), F.col("name").alias("valueset")).distinct()
-    )
+    terms = store.terminology.select(F.concat("system", F.lit("|"), "code").alias("key"), F.col("name").alias("valueset")).distinct()
+    if store.terminology.count() <= MAX_BROADCAST_CODES:
+        terms = F.broadcast(terms)
     coded = None
     for rtype, col in CODED_ELEMENT.items():
         part = _store_table(store, rtype).select(
