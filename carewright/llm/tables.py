@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_IDS = 1_000_000  # 8 MB of ids
+SHORT = 1_000_000  # rows of a few numbers each, tens of MB
 
 
 def fold(column: str, folds: int) -> Column:
@@ -13,16 +13,13 @@ def fold(column: str, folds: int) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds
 
 
-def only_ids(df: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Rows of ``df`` whose key is in ``ids`` (or, with ``left_anti``, is not).
+def sent_if_short(table: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows to be sent to every executor if it is short enough.
 
-    ``ids`` is a stored table of one column, of the same name in ``df``.  A short list goes to every
-    executor, so that wide rows stay where they are; beyond ``MAX_BROADCAST_IDS`` it is an
-    ordinary shuffled join.
+    Joined with wide rows, it then leaves them where they are.  Beyond ``SHORT`` rows the join is an
+    ordinary shuffled one.
     """
-    (key,) = ids.columns
-    small = ids.count() <= MAX_BROADCAST_IDS
-    return df.join(F.broadcast(ids) if small else ids, key, how)
+    return F.broadcast(table) if table.count() <= SHORT else table
 
 
 def bounded_labels(labels: DataFrame, id_column: str, label: str, max_rows: int) -> DataFrame:
