@@ -1 +1,71 @@
-"""Clean, deduplicate, mix and pack a corpus, stage by stage."""
+"""Turn a raw corpus into training batches, stage by stage.
+
+Every stage takes ``(spark, docs, folder)``, works on all documents that the one before it kept, and
+is written to the shared folder before the next begins.  ``folder`` holds the Parquet tables that
+a stage learns from.  All but the last return the columns of ``docs``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carewright.llm import language_id, mixing, packing, shingle_join, token_counts, toxicity
+from carewright.llm.tables import sent_if_short
+from carewright.storage import write_once
+
+
+def _with_rows_of(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Join documents with a stored table of decisions, without moving texts if it is short."""
+    return docs.join(sent_if_short(decisions), "doc_id", how)
+
+
+def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents in no language: without text, or without a single letter."""
+    columns = docs.columns
+    found = language_id.predict(docs, language_id.fit(docs), columns) if "lang_pred" not in columns else docs
+    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(columns)
+
+
+def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that are more likely toxic than not."""
+    model = toxicity.fit(docs, spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
+    toxic = toxicity.score(docs, model, ["doc_id"]).where("predicted = 1").select("doc_id").distinct()
+    return _with_rows_of(docs, write_once(toxic, "toxic"), "left_anti")
+
+
+def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of near copies, that with the smallest id."""
+    groups = shingle_join.similar_texts(docs)
+    return _with_rows_of(docs, write_once(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies"), "left_anti")
+
+
+def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Repeat or drop documents so that every source has its share of the words."""
+    taken = mixing.mix(docs).where("size > 0 and taken <> size").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("times"))
+    times = F.coalesce("times", F.lit(1))
+    copies = _with_rows_of(docs, write_once(taken.distinct(), "repeats"), "left").where(times > 0)
+    return copies.withColumn("copy", F.explode(F.sequence(F.lit(1), times))).select(docs.columns)
+
+
+def training_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Batches of a token budget, with the place of every document in them."""
+    lengths = token_counts.encoded_lengths(docs, ["doc_id"], token_counts.default_ranks())
+    return packing.pack(write_once(lengths, "lengths"))
+
+
+STAGES = [
+    ("language", known_languages),
+    ("toxicity", without_toxic),
+    ("near copies", one_of_each),
+    ("mixture", mixed_sources),
+    ("batches", training_batches),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """All stages over the table ``documents`` of ``folder``."""
+    docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
+    for name, stage in STAGES:
+        docs = write_once(stage(spark, docs, folder), f"stage-{name.replace(' ', '-')}")
+    return docs
