@@ -105,8 +105,8 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     joined = components(found.select(F.col("first").alias("a"), F.col("to").alias("b"))).withColumnRenamed("id", "first")
     groups = groups.join(linked, "first", "left").join(joined, "first", "left")
     result = groups.select("v", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
-    same_vector = given.join(result, "v", "left") if False else given.withColumn("ok", usable("v")).join(result.withColumn("ok", F.lit(True)), ["v", "ok"], "left")
+    known = given.withColumn("ok", usable("v")).join(result.withColumn("ok", F.lit(True)), ["v", "ok"], "left")
     component = F.coalesce("component_id", "id")
-    return same_vector.select(
+    return known.select(
         F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewright.llm import language_id, mixing, packing, quality, token_counts, toxicity
+from carewright.llm import language_id, mixing, near_vectors, packing, quality, shingle_join, token_counts, toxicity, vector_graph, warc
 from carewright.llm.tables import fold
 from carewright.storage import write_once
 
@@ -52,3 +52,28 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     lengths = write_once(token_counts.encoded_lengths(docs, ["doc_id"], token_counts.default_ranks()), "lengths")
     return packing.pack(lengths)
+
+
+def link_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near copies among all embeddings: cosine of 0.95 or more."""
+    return near_vectors.near_vectors(_table(spark, folder, "embeddings"), threshold=0.95)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and read them back as one capture history.
+
+    The table has no times; pages were captured in the order of their ids, a second apart.
+    """
+    pages = _table(spark, folder, "pages").withColumn("captured_at", F.timestamp_seconds(F.lit(1_700_000_000) + F.col("page_id")))
+    return warc.capture_history(warc.write_archives(pages, "page_id", "url", "html", "captured_at"))
+
+
+def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings to every twentieth of them."""
+    vectors = _table(spark, folder, "embeddings")
+    return vector_graph.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def link_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near copies among all documents: 90 % of their three-word shingles in common."""
+    return shingle_join.similar_texts(_table(spark, folder, "documents"), shingle_join.Similarity(words=3, percent=90))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewright.llm.components import components
@@ -66,6 +66,14 @@ def shingles(offsets: np.ndarray, words: np.ndarray, n: int) -> list[np.ndarray]
     return out
 
 
+def minima(items: np.ndarray, steps: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """Smallest value of ``step * item + salt`` over all items, for each step and salt."""
+    low = np.full(len(steps), np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(items), 4096):
+        np.minimum(low, (items[at : at + 4096] * steps[:, None] + salts[:, None]).min(1), out=low)
+    return low
+
+
 def bitmap(items: np.ndarray) -> np.ndarray:
     """Parity bitmap of a set: bit i tells whether an odd number of items hash to i.
 
@@ -104,8 +112,7 @@ def profiles(docs: DataFrame, rule: Similarity, key: str, text: str) -> DataFram
                     digest = np.array([items.sum(), np.bitwise_xor.reduce(mix(items + np.uint64(7))), len(items)], np.uint64)
                     same.append(digest.tobytes())
                     if len(items):
-                        low = items.astype(np.uint32)
-                        lows = np.array([(low * a + b).min() for a, b in zip(steps, salts)], np.uint64).reshape(-1, ROWS)
+                        lows = minima(items.astype(np.uint32), steps, salts).astype(np.uint64).reshape(-1, ROWS)
                         for k in range(1, ROWS):
                             lows[:, 0] = mix(lows[:, 0]) + lows[:, k]
                         least.append(mix(lows[:, 0] + np.arange(rule.tiles, dtype=np.uint64)).view(np.int64))
@@ -142,11 +149,10 @@ def _similar(pairs: DataFrame, docs: DataFrame, rule: Similarity, key: str, text
     Only texts that occur in a pair are read again.  Each ``a`` meets its partners in portions, so
     that one with very many is spread over tasks.
     """
-    portions = F.greatest(F.ceil(F.count("*").over(Window.partitionBy("a")) / PORTION), F.lit(1)) if False else None
     sizes = pairs.groupBy("a").agg(F.ceil(F.count("*") / PORTION).alias("portions"))
     dealt = write_once(pairs.join(sizes, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("portions")).alias("portion")), "pairs")
     firsts = dealt.select("a", "portion").distinct().select(F.col("a").alias("id"), "a", "portion", F.lit(0).alias("side"))
-    places = firsts.union(dealt.select(F.col("b").alias("id"), "a", "portion", F.lit(1).alias("side")))
+    places = write_once(firsts.union(dealt.select(F.col("b").alias("id"), "a", "portion", F.lit(1).alias("side"))), "places")
     ids = write_once(places.select("id").distinct(), "pair-ids")
 
     def cut(batches):
@@ -171,7 +177,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, rule: Similarity, key: str, text
 
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(sent_if_short(ids), "id", "left_semi")
     sets = rows.mapInArrow(cut, "id long, items binary")
-    meeting = places.join(sets, "id").select("a", "portion", "side", "id", "items")
+    meeting = sets.join(sent_if_short(places), "id").select("a", "portion", "side", "id", "items")
     ordered = meeting.repartition("a", "portion").sortWithinPartitions("a", "portion", "side")
     return write_once(ordered.mapInArrow(intersect, "a long, b long").distinct(), "similar")
 
@@ -186,9 +192,11 @@ def similar_texts(docs: DataFrame, rule: Similarity = Similarity(), key: str = "
     """
     known = write_once(profiles(docs, rule, key, text), "profiles")
     filled = known.where("n > 0 and id is not null")
-    equal = write_once(filled.groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "equal-sets")
-    twins = filled.join(equal.where("copies > 1"), "same").where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    sets = write_once(equal.join(filled, (filled.same == equal.same) & (filled.id == equal["first"])).select("id", "n", "least", "bits").distinct(), "sets")
+    one = F.min_by(F.struct("n", "least", "bits"), "id").alias("set")
+    equal = write_once(filled.groupBy("same").agg(F.min("id").alias("id"), F.count("*").alias("copies"), one), "equal-sets")
+    sets = equal.select("id", "set.*")
+    first_of = equal.where("copies > 1").select("same", F.col("id").alias("a"))
+    twins = filled.select("same", F.col("id").alias("b")).join(first_of, "same").where("a <> b").select("a", "b")
 
     # Similar sets differ in size by at most a band, so each enters the tiles of its band and the next.
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / rule.percent)) + 1e-9)

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carewright.storage import write_once
+
 # How byte-pair vocabularies of this kind cut text before merging; no match spans two pieces.
 PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 SPAN = 1024  # lengths whose sums are carried on together
@@ -56,7 +58,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
 
     Sums run over blocks of lengths first and then over the blocks, so no task needs them all.
     """
-    counts = lengths.groupBy("tokens").agg(F.count("*").alias("documents"))
+    counts = write_once(lengths.groupBy("tokens").agg(F.count("*").alias("documents")), "length-counts")
     counts = counts.withColumn("block", F.floor(F.col("tokens") / SPAN))
     blocks = counts.groupBy("block").agg(F.sum("documents").alias("d"), F.sum(F.col("documents") * F.col("tokens")).alias("t"))
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

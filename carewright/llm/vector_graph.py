@@ -159,7 +159,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector:
     asked = queries.select(F.col(key).alias("query_id"), F.col(vector).alias("q")).where(usable("q") & F.col("query_id").isNotNull()).distinct()
     asked = write_once(asked, "queries")
     parts = 1 + asked.count() // QUERIES
-    places = graphs.select("dimensions", "shard").distinct()
+    places = write_once(graphs.select("dimensions", "shard").distinct(), "shards")
     left = graphs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).groupBy("dimensions", "shard", "part")
     right = asked.select(F.size("q").alias("dimensions"), F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int").alias("part"), "query_id", "q")
     right = right.join(places, "dimensions").groupBy("dimensions", "shard", "part")

@@ -157,6 +157,8 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
     comparison on each level instead of two.
     """
     k = len(runs)
+    if not k:
+        return
     at, done = [0] * k, ("\U0010ffff",) * 5
     keys = [order(run[0]) if run else done for run in runs]
     losers = [-1] * k
@@ -172,7 +174,7 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
         if winner >= 0:
             losers[0] = winner
     winner = losers[0]
-    while k and keys[winner] is not done:
+    while keys[winner] is not done:
         yield runs[winner][at[winner]]
         at[winner] += 1
         keys[winner] = order(runs[winner][at[winner]]) if at[winner] < len(runs[winner]) else done

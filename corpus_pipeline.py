@@ -7,6 +7,8 @@ a stage learns from.  All but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,37 +17,51 @@ from carewright.llm.tables import sent_if_short
 from carewright.storage import write_once
 
 
-def _with_rows_of(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
-    """Join documents with a stored table of decisions, without moving texts if it is short."""
-    return docs.join(sent_if_short(decisions), "doc_id", how)
+def _where(docs: DataFrame, judge: Callable[[DataFrame, list[str], str], DataFrame], condition: str) -> DataFrame:
+    """Rows of ``docs`` for which ``judge``, called with the columns to keep and that of the text, meets a condition.
+
+    Columns have other names meanwhile, so they can't clash with those that ``judge`` adds.
+    """
+    plain = [f"column_{i}" for i in range(len(docs.columns))]
+    judged = judge(docs.toDF(*plain), plain, plain[docs.columns.index("text")])
+    return judged.where(condition).select(plain).toDF(*docs.columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language: without text, or without a single letter."""
-    columns = docs.columns
-    found = language_id.predict(docs, language_id.fit(docs), columns) if "lang_pred" not in columns else docs
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(columns)
+    model = language_id.fit(docs)
+    return _where(docs, lambda d, keep, text: language_id.predict(d, model, keep, text), f"lang_pred <> '{language_id.UNDETERMINED}'")
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = toxicity.fit(docs, spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
-    toxic = toxicity.score(docs, model, ["doc_id"]).where("predicted = 1").select("doc_id").distinct()
-    return _with_rows_of(docs, write_once(toxic, "toxic"), "left_anti")
+    return _where(docs, lambda d, keep, text: toxicity.score(d, model, keep, text), "predicted = 0")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies, that with the smallest id."""
+    """Keep one document of each group of near copies, that with the smallest id.
+
+    Of rows that repeat an id, one stays.
+    """
     groups = shingle_join.similar_texts(docs)
-    return _with_rows_of(docs, write_once(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies"), "left_anti")
+    copies = write_once(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
+    kept = docs.join(sent_if_short(copies), "doc_id", "left_anti").select(docs.columns)
+    repeated = write_once(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    some = sent_if_short(repeated)
+    once = kept.join(some, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(some, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents so that every source has its share of the words."""
     taken = mixing.mix(docs).where("size > 0 and taken <> size").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("times"))
-    times = F.coalesce("times", F.lit(1))
-    copies = _with_rows_of(docs, write_once(taken.distinct(), "repeats"), "left").where(times > 0)
-    return copies.withColumn("copy", F.explode(F.sequence(F.lit(1), times))).select(docs.columns)
+    times = F.coalesce("__times", F.lit(1))
+    repeats = write_once(taken.groupBy("doc_id").agg(F.max("times").alias("times")), "repeats").toDF("__id", "__times")
+    dealt = docs.join(sent_if_short(repeats), F.col("doc_id") == F.col("__id"), "left").where(times > 0)
+    return dealt.select(*docs.columns, F.explode(F.sequence(F.lit(1), times)).alias("__copy")).drop("__copy")
 
 
 def training_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
