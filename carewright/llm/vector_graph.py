@@ -148,7 +148,7 @@ def index(vectors: DataFrame, key: str, vector: str, copies: int) -> DataFrame:
     return write_once(dealt.groupBy("dimensions", "shard").applyInArrow(link, schema), "vector-graphs")
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 20, beam: int = 128) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 20, beam: int = 200) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` nearest found for each query.
 
     Nearest is the largest inner product, in double precision on the vectors as given; of equal
