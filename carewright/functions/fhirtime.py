@@ -133,15 +133,15 @@ def _add_units(day: Column, amount: Column, unit: Column) -> Column:
 
 
 def age_interval(quantity: Column, birth_date: Column) -> Column:
-    """Age ``a`` as ``[birth + a, birth + a + 1 unit - 1 ms]`` from the birth date's first day."""
+    """Age ``a`` as ``[birth + a, birth + a + 1 year - 1 ms]``, whatever its unit, from the birth date's first day."""
     return range_interval(quantity, quantity, birth_date)
 
 
 def range_interval(low: Column, high: Column, birth_date: Column) -> Column:
-    """Range of ages as ``[birth + low, birth + high + 1 unit - 1 ms]``."""
+    """Range of ages as ``[birth + low, birth + high + 1 year - 1 ms]``, whatever their units."""
     days = F.struct(
         _add_units(birth_date, low["value"], F.coalesce(low["unit"], low["code"])).alias("lo"),
-        F.date_sub(_add_units(birth_date, high["value"] + 1, F.coalesce(high["unit"], high["code"])), 1).alias("hi"),
+        F.date_sub(F.add_months(_add_units(birth_date, high["value"], F.coalesce(high["unit"], high["code"])), 12), 1).alias("hi"),
     )
 
     def body(d: Column) -> Column:

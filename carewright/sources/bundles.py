@@ -1,28 +1,38 @@
 """Patient files: read, parse once, and unroll nested Bundles into leaf resources.
 
 A received file is normally a FHIR ``Bundle`` whose ``entry[].resource`` holds a Patient and
-that patient's resources; an entry may itself be a Bundle.  Everything here is computed
-*within one file row*: the leaves, their depth-first positions, the owning Patient and the
-relatives to drop.  No step needs to see two files at once, so parsing is a pure map stage
+that patient's resources; an entry may itself be a Bundle, to any depth.  Everything here is
+computed *within one file row*: the leaves, their depth-first positions, the owning Patient and
+the relatives to drop.  No step needs to see two files at once, so parsing is a pure map stage
 with no shuffle of the raw text, whatever the data volume.
 
-Nested Bundles are unrolled level by level with ``from_json`` inside ``transform``; a leaf
-keeps its JSON text (the ``resource`` field is read as a string), to be parsed later with the
-explicit schema of its type.  ``max_depth`` bounds the unrolling; deeper leaves are counted in
-``lost_leaves`` so such files can be rejected instead of silently truncated.
+A leaf keeps its JSON text, to be parsed later with the explicit schema of its type.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewright.schemas import CORRUPT, DOCUMENT, JSON_OPTIONS, NODE
-
-DEFAULT_MAX_DEPTH = 6
+ROWS = 500  # files parsed before their leaves are handed on
 
-# struct<pos: array<int>, resource_type, resource_id, subject_ref, json>
-_LEAF_FIELDS = ("pos", "resource_type", "resource_id", "subject_ref", "json")
+_LEAF = "struct<pos: array<int>, resource_type: string, resource_id: string, subject_refs: array<string>, json: string>"
+_LEAF_ARROW = pa.struct(
+    [
+        ("pos", pa.list_(pa.int32())),
+        ("resource_type", pa.string()),
+        ("resource_id", pa.string()),
+        ("subject_refs", pa.list_(pa.string())),
+        ("json", pa.string()),
+    ]
+)
+# Stands before decimal numbers while they are held as text, so that 5.60 stays 5.60.
+_DECIMAL = "\ue000"
 
 
 def read_patient_bundles(spark: SparkSession, path: str) -> DataFrame:
@@ -30,78 +40,96 @@ def read_patient_bundles(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("bundle_id", "received_at", "json")
 
 
-def _subject(node: Column) -> Column:
-    """The reference naming the resource's patient: subject, else patient, else beneficiary."""
-    return F.coalesce(node["subject"]["reference"], node["patient"]["reference"], node["beneficiary"]["reference"])
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
 
 
-def _leaf(pos: Column, node: Column, text: Column) -> Column:
-    return F.struct(
-        pos.alias("pos"),
-        node["resourceType"].alias("resource_type"),
-        node["id"].alias("resource_id"),
-        _subject(node).alias("subject_ref"),
-        text.alias("json"),
-    )
+def _load(text: str | None):
+    """The parsed file, and whether it is valid JSON: one value, with nothing behind it."""
+    try:
+        return json.loads(text or "", parse_float=lambda x: _DECIMAL + x, parse_constant=_no_constant), True
+    except (ValueError, RecursionError):
+        return None, False
 
 
-def _children(pos: Column, entries: Column) -> Column:
-    """Entries of one Bundle level as ``struct<pos, json, node>``, resource-less entries dropped."""
-    items = F.transform(
-        F.coalesce(entries, F.array()),
-        lambda e, i: F.struct(
-            F.concat(pos, F.array(i)).alias("pos"),
-            e["resource"].alias("json"),
-            F.from_json(e["resource"], NODE, JSON_OPTIONS).alias("node"),
-        ),
-    )
-    return F.filter(items, lambda x: x["json"].isNotNull())
+def _unicode(text: str) -> str:
+    """Replace halves of surrogate pairs, which JSON can escape but UTF-8 can't hold."""
+    return text if text.isascii() else text.encode("utf-8", "replace").decode("utf-8")
+
+
+def _text(value) -> str | None:
+    """A value as text: strings as they are, anything else as JSON."""
+    if value is None:
+        return None
+    if not isinstance(value, str):
+        value = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+        return _unicode(re.sub(f'"{_DECIMAL}([^"]*)"', r"\1", value))
+    return _unicode(value.removeprefix(_DECIMAL))
+
+
+def _leaf(pos: tuple[int, ...], node, text: str | None = None) -> dict:
+    fields = node if isinstance(node, dict) else {}
+    patients = [fields.get(name) for name in ("subject", "patient", "beneficiary")]
+    references = [_text(p.get("reference")) for p in patients if isinstance(p, dict)]
+    return {
+        "pos": pos,
+        "resource_type": _text(fields.get("resourceType")),
+        "resource_id": _text(fields.get("id")),
+        "subject_refs": [r for r in references if r is not None],
+        "json": text or _text(node),
+    }
+
 
+def _is_bundle(node) -> bool:
+    return isinstance(node, dict) and node.get("resourceType") == "Bundle"
 
-def _is_bundle(node: Column) -> Column:
-    return F.coalesce(node["resourceType"] == "Bundle", F.lit(False))
 
+def _leaves(document, text: str) -> tuple[list[dict], int | None]:
+    """Leaf resources in depth-first order and the depth of the deepest, 0 for a bare resource."""
+    if not isinstance(document, dict):
+        return [], None
+    if not _is_bundle(document):
+        return [_leaf((), document, text)], 0
+    found, open_ = [], [((), document)]
+    while open_:
+        pos, node = open_.pop()
+        if not _is_bundle(node):
+            found.append(_leaf(pos, node))
+            continue
+        entries = node.get("entry")
+        inner = [(pos + (i,), e.get("resource")) for i, e in enumerate(entries if isinstance(entries, list) else []) if isinstance(e, dict)]
+        open_.extend((p, r) for p, r in reversed(inner) if r is not None)
+    return found, max((len(leaf["pos"]) for leaf in found), default=1)
 
-def parse_bundles(raw: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+
+def parse_bundles(raw: DataFrame) -> DataFrame:
     """One row per input row with the parsed envelope and every leaf resource.
 
     Adds ``valid`` (the text is JSON), ``last_updated`` (top-level ``meta.lastUpdated``),
-    ``leaves`` (depth-first ordered array of leaf structs), ``depth`` and ``lost_leaves``.
+    ``leaves`` (depth-first ordered array of leaf structs) and ``depth``.  A field of an
+    unexpected type is ignored where it stands and costs nothing else.
     """
-    doc = F.from_json(F.col("json"), DOCUMENT, JSON_OPTIONS)
-    df = raw.withColumn("_doc", doc)
-    d = F.col("_doc")
-    # The JSON parser flags anything that is not an object; only those rows pay a second,
-    # stricter validity check.
-    valid = F.when(d[CORRUPT].isNull(), F.lit(True)).otherwise(F.expr("try_parse_json(json)").isNotNull())
-    is_object = d[CORRUPT].isNull()
-    top_is_bundle = _is_bundle(d)
-    bare = F.when(is_object & ~top_is_bundle, F.array(_leaf(F.array().cast("array<int>"), d, F.col("json")))).otherwise(
-        F.array()
-    )
-    level = F.when(is_object & top_is_bundle, _children(F.array().cast("array<int>"), d["entry"])).otherwise(F.array())
-    leaves = [bare]
-    depth = F.when(F.size(bare) > 0, F.lit(0)).when(is_object & top_is_bundle, F.lit(1))
-    for lvl in range(1, max_depth + 1):
-        here = F.filter(level, lambda x: ~_is_bundle(x["node"]))
-        leaves.append(F.transform(here, lambda x: _leaf(x["pos"], x["node"], x["json"])))
-        if lvl > 1:
-            depth = F.when(F.size(here) > 0, F.lit(lvl)).otherwise(depth)
-        nested = F.filter(level, lambda x: _is_bundle(x["node"]))
-        level = F.flatten(F.transform(nested, lambda b: _children(b["pos"], b["node"]["entry"])))
-    lost = F.size(F.filter(level, lambda x: ~_is_bundle(x["node"])))
-    ordered = F.array_sort(F.concat(*leaves))
-    return (
-        df.select(
-            "bundle_id",
-            "received_at",
-            valid.alias("valid"),
-            d["meta"]["lastUpdated"].alias("last_updated"),
-            ordered.alias("leaves"),
-            depth.alias("depth"),
-            lost.alias("lost_leaves"),
-        )
-    )
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(start, ROWS)
+                valid, updated, leaves, depths = [], [], [], []
+                for text in batch.column(2).to_pylist():
+                    document, ok = _load(text)
+                    meta = document.get("meta") if isinstance(document, dict) else None
+                    found, depth = _leaves(document, text)
+                    valid.append(ok)
+                    updated.append(_text(meta.get("lastUpdated")) if isinstance(meta, dict) else None)
+                    leaves.append(found)
+                    depths.append(depth)
+                arrays = [pa.array(valid), pa.array(updated, pa.string()), pa.array(leaves, pa.list_(_LEAF_ARROW)), pa.array(depths, pa.int32())]
+                names = ["bundle_id", "received_at", "valid", "last_updated", "leaves", "depth"]
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *arrays], names=names)
+
+    received = raw.schema["received_at"].dataType.simpleString()
+    schema = f"bundle_id string, received_at {received}, valid boolean, last_updated string, leaves array<{_LEAF}>, depth int"
+    return raw.select("bundle_id", "received_at", "json").mapInArrow(parse, schema)
 
 
 def with_ownership(parsed: DataFrame) -> DataFrame:
@@ -117,22 +145,21 @@ def with_ownership(parsed: DataFrame) -> DataFrame:
     )
 
 
-def kept_leaves(owned: Column | DataFrame) -> DataFrame:
+def kept_leaves(owned: DataFrame) -> DataFrame:
     """Leaves an owned file contributes: other Patients and their resources removed.
 
-    A resource is a relative's when its subject, patient or beneficiary reference ends with the
-    id of a Patient other than the owner.
+    A resource is a relative's when its subject, patient or beneficiary reference, any of them,
+    ends with the id of a Patient other than the owner.
     """
-    df = owned
     others = F.filter("patient_ids", lambda p: p.isNotNull() & (p != F.col("owner_id")))
 
     def keep(x: Column) -> Column:
         is_other_patient = (x["resource_type"] == "Patient") & ~F.coalesce(x["resource_id"] == F.col("owner_id"), F.lit(False))
-        claims_other = F.exists(others, lambda o: F.coalesce(F.endswith(x["subject_ref"], o), F.lit(False)))
+        claims_other = F.exists(others, lambda o: F.exists(x["subject_refs"], lambda r: F.endswith(r, o)))
         return ~(is_other_patient | claims_other)
 
     return (
-        df.where(F.col("valid") & F.col("owner_id").isNotNull())
+        owned.where(F.col("valid") & F.col("owner_id").isNotNull())
         .select(
             F.col("owner_id").alias("patient_id"),
             "bundle_id",

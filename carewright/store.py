@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 import uuid
 from functools import cached_property
 
@@ -24,13 +23,13 @@ from pyspark.sql import functions as F
 
 from carewright.operators import resources as R
 from carewright.sources.bundles import (
-    DEFAULT_MAX_DEPTH,
     kept_leaves,
     parse_bundles,
     read_patient_bundles,
     with_ownership,
 )
 from carewright.sources.valuesets import load_valuesets, read_valueset_files
+from carewright.storage import shared_folder
 
 # Code lists per value-set input (keyed by the files' signature), shared by jobs in a process.
 _CODE_CACHE: dict[str, dict[str, list[str]]] = {}
@@ -56,22 +55,6 @@ def merge_versions(leaves: DataFrame) -> DataFrame:
     )
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
-
-    Only a local session without the setting gets a fresh scratch folder of its own; on a
-    cluster the setting is required, since node-local folders do not survive executor loss.
-    """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-    d = tempfile.mkdtemp(prefix="carewright-")
-    spark.sparkContext.setCheckpointDir(d)
-    return spark.sparkContext.getCheckpointDir() or d
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -104,6 +87,11 @@ def _code_version() -> str:
 CODE_VERSION = _code_version()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def _committed(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_fs(spark, path + "/_SUCCESS")
     return bool(fs.exists(p))
@@ -130,7 +118,6 @@ class ClinicalStore:
         spark: SparkSession,
         bundles: DataFrame,
         valueset_files: DataFrame | None = None,
-        max_depth: int = DEFAULT_MAX_DEPTH,
         current_path: str | None = None,
         kept: DataFrame | None = None,
     ):
@@ -141,7 +128,6 @@ class ClinicalStore:
         self.bundles = spread_input(spark, bundles) if bundles is not None else None
         self._kept = kept
         self.valueset_files = valueset_files
-        self.max_depth = max_depth
         self._codes: dict[str, list[str]] | None = None
         self.codes_key: str | None = None
         self._code_arrays: dict[tuple[str, ...], Column | None] = {}
@@ -152,7 +138,7 @@ class ClinicalStore:
         bundle_path = os.path.join(folder, "patient_bundles.parquet")
         bundles = read_patient_bundles(spark, bundle_path)
         vs_path = os.path.join(folder, "valueset_files.parquet")
-        valuesets = read_valueset_files(spark, vs_path) if os.path.exists(vs_path) else None
+        valuesets = read_valueset_files(spark, vs_path) if _exists(spark, vs_path) else None
         if kw.pop("materialize", True) and "current_path" not in kw:
             sig = path_signature(spark, bundle_path)
             kw["current_path"] = os.path.join(shared_folder(spark), "carewright-ingest", f"{sig}-{CODE_VERSION}", "current")
@@ -165,7 +151,7 @@ class ClinicalStore:
     @cached_property
     def files(self) -> DataFrame:
         """One row per received row: validity, ordered leaves, owner and Patient ids."""
-        return with_ownership(parse_bundles(self.bundles, self.max_depth))
+        return with_ownership(parse_bundles(self.bundles))
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -195,14 +181,15 @@ class ClinicalStore:
             return build()
         path = os.path.join(os.path.dirname(self.current_path), name)
         if not _committed(self.spark, path):
-            p, fs = _hadoop_fs(self.spark, path)
-            if fs.exists(p):
-                # An earlier run stopped half-way: write next to it rather than over it.
-                path = f"{path}-{uuid.uuid4().hex[:8]}"
+            # Written aside and renamed when whole, so a job that stopped half-way is simply repeated.
+            aside = f"{path}-{uuid.uuid4().hex[:8]}"
             writer = build().write
             if partition_by:
                 writer = writer.partitionBy(partition_by)
-            writer.parquet(path)
+            writer.parquet(aside)
+            source, fs = _hadoop_fs(self.spark, aside)
+            if _committed(self.spark, path) or not fs.rename(source, _hadoop_fs(self.spark, path)[0]):
+                path = aside  # another job was faster
         return self.spark.read.parquet(path)
 
     # ---- typed tables ----------------------------------------------------------------------

@@ -17,6 +17,7 @@ and writes their rows under the batch id; the newest row per patient is the curr
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carewright.plans import cervical, ingest
 from carewright.sources.bundles import kept_leaves, parse_bundles, with_ownership
+from carewright.storage import shared_folder
 from carewright.store import ClinicalStore, merge_versions
 
 LANDING_SCHEMA = "bundle_id string, received_at timestamp_ntz, json string"
@@ -101,12 +103,12 @@ class BundleStream:
 
 
 def stream_root(spark: SparkSession, name: str, landing_path: str) -> str:
-    """Tables and checkpoint of a named stream over a landing path, in the shared folder; a
-    restart with the same name and input resumes from its checkpoint."""
-    from carewright.store import CODE_VERSION, path_signature, shared_folder
+    """Tables and checkpoint of a named stream over a landing path, in the shared folder.
 
-    sig = path_signature(spark, landing_path)
-    return os.path.join(shared_folder(spark), "carewright-stream", f"{name}-{sig}-{CODE_VERSION}")
+    They depend on the name and the path alone, so a restart resumes where the stream stopped and
+    reads only files that have landed since."""
+    place = hashlib.sha256(landing_path.rstrip("/").encode()).hexdigest()[:24]
+    return os.path.join(shared_folder(spark), "carewright-stream", f"{name}-{place}")
 
 
 def run_bundle_stream_ingest(spark: SparkSession, landing_path: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
