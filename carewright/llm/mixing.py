@@ -47,7 +47,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     left = share * F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
     level = ranked.withColumn("level", left / F.sum("weight").over(after))
     open_ = F.when(F.col("level") * F.col("weight") < F.col("limit"), F.col("level"))
-    filled = level.withColumn("fill", F.min(open_).over(everything))
+    # Counting an unfilled source as full lowers the level of all behind it, so the first has the highest.
+    filled = level.withColumn("fill", F.max(open_).over(everything))
     target = F.least("limit", F.coalesce(F.col("fill") * F.col("weight"), F.col("limit")))
     return filled.select("source", "source_size", target.alias("target"))
 

@@ -59,3 +59,11 @@ def test_reruns_and_order_agree(docs):
 def test_empty(spark, docs):
     assert mixing.mix(docs.limit(0)).count() == 0
     assert [r.taken for r in mixing.mix(docs.where("doc_id = 3000")).collect()] == [0]
+
+
+def test_targets_when_several_sources_stay_below_their_limit(spark):
+    sizes = {"a": 100, "b": 900, "c": 800, "d": 50, "e": 1200, None: 700}
+    rows = spark.createDataFrame(list(sizes.items()), "source string, size long")
+    got = {r.source: r.target for r in mixing.source_targets(rows, (3, 1, 2), 1.5, 2).collect()}
+    assert got == pytest.approx(brute_targets(sizes))
+    assert sum(got.values()) == pytest.approx(1.5 * sum(sizes.values()))
