@@ -7,8 +7,10 @@ sets bound from above how much can be in common, and only pairs that this leaves
 their sorted shingles intersected exactly.
 
 Groups of thousands of near copies would make a pair for every two of them.  So each text is
-first compared with one other of its tiles only.  What is connected then needs no more
-comparisons, and the second pass takes all pairs of a tile that are still apart.
+first compared with one other of its tiles only, the one most like everything around it, which in
+a group of edited copies is their original.  What is connected then needs no more comparisons.
+The second pass compares the bitmaps of all that are still apart inside its tasks, and only
+pairs that these leave open come out.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from carewright.storage import write_once
 ROWS = 4  # minimum hashes that a tile's texts share
 MISS = 1e-9  # chance that a pair right at the threshold shares no tile
 PORTION = 400  # texts compared with the same one in a task
+BLOCK = 2_000  # texts on each side of a comparison of bitmaps in a task
+BLOCK_BYTES = 32 << 20  # the same for the size of their bitmaps
+PAIRS = 1 << 20  # pairs looked at in one array operation
 
 
 @dataclass(frozen=True)
@@ -182,6 +187,93 @@ def _similar(pairs: DataFrame, docs: DataFrame, rule: Similarity, key: str, text
     return write_once(ordered.mapInArrow(intersect, "a long, b long").distinct(), "similar")
 
 
+def _open_pairs(ids, n, part, upper, outside, row, column, start, end, bits: pa.Array, rule: Similarity):
+    """Pairs of rows and columns of the same tile, in different parts, that bitmaps don't rule out.
+
+    Every text's tile reaches from ``start`` to ``end``.  Yields the ids, the smaller one first.
+    """
+    bits = bits.cast(pa.large_binary())
+    _, offsets, data = bits.buffers()
+    at = np.frombuffer(offsets, np.int64)[bits.offset : bits.offset + len(bits) + 1] // 8
+    maps, width = np.frombuffer(data, np.uint64, len(data) // 8), np.diff(at)
+    rows = np.flatnonzero(row)
+    ends = np.cumsum((end - start)[rows])
+    for some in np.split(rows, np.searchsorted(ends, np.arange(PAIRS, ends[-1] if len(ends) else 0, PAIRS))):
+        many = (end - start)[some]
+        x = np.repeat(some, many)
+        y = np.arange(len(x)) + np.repeat(start[some] - np.cumsum(many) + many, many)
+        # Two that are both outside of the main part come up twice; two of the upper band also share a tile of their own.
+        keep = column[y] & (part[x] != part[y]) & ~(upper[x] & upper[y]) & (~outside[y] | (ids[x] < ids[y]))
+        keep &= 100 * np.minimum(n[x], n[y]) >= rule.percent * np.maximum(n[x], n[y])
+        x, y = x[keep], y[keep]
+        swap = width[x] < width[y]
+        x, y = np.where(swap, y, x), np.where(swap, x, y)
+        shapes = width[x] << 32 | width[y]
+        for shape in np.unique(shapes):
+            wide, narrow = int(shape) >> 32, int(shape) & 0xFFFFFFFF
+            alike = np.flatnonzero(shapes == shape)
+            for k in range(0, len(alike), max(1, 4 * PAIRS // wide)):
+                i, j = x[alike[k : k + max(1, 4 * PAIRS // wide)]], y[alike[k : k + max(1, 4 * PAIRS // wide)]]
+                folded = maps[at[i][:, None] + np.arange(wide)].reshape(len(i), -1, narrow)
+                apart = np.bitwise_count(np.bitwise_xor.reduce(folded, axis=1) ^ maps[at[j][:, None] + np.arange(narrow)]).sum(1, dtype=np.int64)
+                common = (n[i] + n[j] - apart) // 2
+                near = 100 * common >= rule.percent * (n[i] + n[j] - common)
+                yield np.minimum(ids[i], ids[j])[near], np.maximum(ids[i], ids[j])[near]
+
+
+def _still_apart(placed: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """Pairs ``(a, b)`` in different parts of a tile that may be similar by their bitmaps.
+
+    Any such pair has a text outside of the tile's largest part.  These are the rows of a grid whose
+    columns are all texts of the tile; a large tile's grid is cut into blocks, each a task's work.
+    """
+    parts = placed.groupBy("tile", "part").agg(F.count("*").alias("size"), F.sum("n").alias("items"))
+    most = F.max(F.struct("size", "part", "items"))
+    mains = parts.groupBy("tile").agg(most.alias("most"), F.sum("size").alias("size"), F.sum("items").alias("items"), F.count("*").alias("parts"))
+    blocks = lambda size, items: (1 + F.greatest(F.floor(size / BLOCK), F.floor(items / 4 / BLOCK_BYTES))).cast("int")
+    mains = mains.where("parts > 1").select(
+        "tile",
+        F.col("most.part").alias("main"),
+        blocks(F.col("size") - F.col("most.size"), F.col("items") - F.col("most.items")).alias("down"),
+        blocks(F.col("size"), F.col("items")).alias("across"),
+    )
+    place = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    cell = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
+    mixed = placed.join(mains, "tile").withColumn("outside", F.col("part") != F.col("main")).withColumn("r", place("down")).withColumn("c", place("across"))
+    as_row = F.transform(F.sequence(F.lit(0), F.col("across") - 1), lambda j: cell(F.col("r"), j))
+    as_column = F.transform(F.sequence(F.lit(0), F.col("down") - 1), lambda i: cell(i, F.col("c")))
+    cells = F.explode(F.when(F.col("outside"), F.array_union(as_row, as_column)).otherwise(as_column)).alias("cell")
+    dealt = mixed.join(sets.select("id", "bits"), "id").select("tile", cells, "id", "n", "part", "upper", "outside", "r", "c", "bits")
+    dealt = dealt.select(
+        "tile", "cell.i", "cell.j", "id", "n", "part", "upper", "outside", (F.col("outside") & (F.col("r") == F.col("cell.i"))).alias("row"), (F.col("c") == F.col("cell.j")).alias("column"), "bits"
+    )
+
+    def compare(batches):
+        def found(block: pa.RecordBatch, edges: np.ndarray):
+            start, end = np.repeat(edges[:-1], np.diff(edges)), np.repeat(edges[1:], np.diff(edges))
+            columns = [block.column(c).to_numpy(zero_copy_only=False) for c in ("id", "n", "part", "upper", "outside", "row", "column")]
+            for a, b in _open_pairs(*columns, start, end, block.column("bits"), rule):
+                yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+
+        left = None
+        for batch in batches:
+            if left is not None:
+                batch = pa.Table.from_batches([left, batch]).combine_chunks().to_batches()[0]
+            if not len(batch):
+                continue
+            keys = [batch.column(c).to_numpy() for c in ("tile", "i", "j")]
+            edges = np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1
+            last = int(edges[-1]) if len(edges) else 0
+            if last:
+                yield from found(batch.slice(0, last), np.append(0, edges))
+            left = batch.slice(last)
+        if left is not None:
+            yield from found(left, np.array([0, len(left)]))
+
+    ordered = dealt.repartition("tile", "i", "j").sortWithinPartitions("tile", "i", "j")
+    return ordered.mapInArrow(compare, "a long, b long").distinct()
+
+
 def similar_texts(docs: DataFrame, rule: Similarity = Similarity(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per text: ``key``, ``n_shingles`` and ``component_id``.
 
@@ -201,25 +293,22 @@ def similar_texts(docs: DataFrame, rule: Similarity = Similarity(), key: str = "
     # Similar sets differ in size by at most a band, so each enters the tiles of its band and the next.
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / rule.percent)) + 1e-9)
     entry = sets.select("id", "n", F.explode("least").alias("hash"), band.alias("band"))
-    entry = entry.select("id", "n", F.explode(F.array(F.xxhash64("hash", "band"), F.xxhash64("hash", F.col("band") + 1))).alias("tile"))
-    shared = entry.groupBy("tile").agg(F.min("id").alias("lead"), F.count("*").alias("members")).where("members > 1")
-    tiles = write_once(entry.join(shared, "tile").select("tile", "id", "n", "lead"), "tiles")
-
-    votes = tiles.where("id <> lead").groupBy("id", "lead").agg(F.count("*").alias("votes"))
-    closest = votes.groupBy("id").agg(F.max_by("lead", F.struct("votes", -F.col("lead"))).alias("a")).select("a", F.col("id").alias("b"))
+    entry = entry.select("id", "n", "hash", "band", F.explode(F.array(F.lit(False), F.lit(True))).alias("upper"))
+    entry = entry.select("id", "n", "upper", F.xxhash64("hash", F.col("band") + F.col("upper").cast("int")).alias("tile"))
+    shared = entry.groupBy("tile").agg(F.count("*").alias("members"), F.min("upper").alias("idle")).where("members > 1 and not idle")
+    tiles = write_once(entry.join(shared, "tile").select("tile", "id", "n", "upper", "members"), "tiles")
+
+    # The text that shares most hashes with others leads its tiles.
+    weights = tiles.groupBy("id").agg(F.sum("members").alias("weight"))
+    leads = tiles.join(weights, "id").groupBy("tile").agg(F.max(F.struct("weight", (-F.col("id")).alias("below"))).alias("lead"))
+    votes = tiles.join(leads, "tile").select("id", "lead.weight", (-F.col("lead.below")).alias("lead")).where("id <> lead")
+    votes = votes.groupBy("id", "lead").agg(F.count("*").alias("votes"), F.max("weight").alias("weight"))
+    closest = votes.groupBy("id").agg(F.max_by("lead", F.struct("votes", "weight", -F.col("lead"))).alias("a")).select("a", F.col("id").alias("b"))
     first = _similar(_may_hold(write_once(closest, "closest"), sets, rule), docs, rule, key, text)
 
-    grouped = components(first)
-    placed = tiles.join(grouped, "id", "left").select("tile", "id", "n", F.coalesce("component", "id").alias("part"))
-    parts = placed.groupBy("tile", "part").agg(F.count("*").alias("size"))
-    main = parts.groupBy("tile").agg(F.max_by("part", F.struct("size", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = write_once(placed.join(main, "tile").select("tile", "id", "n", "part", "main"), "mixed-tiles")
-    # Any two that are still apart include one outside of the tile's largest part.
-    x, y = mixed.where("part <> main").alias("x"), mixed.alias("y")
-    apart = (F.col("x.part") != F.col("y.part")) & (100 * F.least("x.n", "y.n") >= rule.percent * F.greatest("x.n", "y.n"))
-    rest = x.join(y, (F.col("x.tile") == F.col("y.tile")) & apart)
-    rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    second = _similar(_may_hold(write_once(rest, "still-apart"), sets, rule), docs, rule, key, text)
+    placed = tiles.join(components(first), "id", "left").select("tile", "id", "n", "upper", F.coalesce("component", "id").alias("part"))
+    rest = write_once(_still_apart(write_once(placed, "placed"), sets, rule), "still-apart")
+    second = _similar(rest, docs, rule, key, text)
 
     joined = components(first.union(second).union(twins)).withColumnRenamed("id", "of")
     result = known.join(joined, F.col("id") == F.col("of"), "left")

@@ -33,6 +33,7 @@ def edited(text, rng, n):
 @pytest.mark.parametrize("rule", [Similarity(3, 90), Similarity()])
 def test_against_all_pairs(spark, rule, monkeypatch):
     monkeypatch.setattr(shingle_join, "PORTION", 7)
+    monkeypatch.setattr(shingle_join, "BLOCK", 5)
     rng = random.Random(7)
     base = [" ".join(f"w{rng.randrange(3000)}" for _ in range(rng.choice([4, 30, 120, 400]))) for _ in range(40)]
     texts = base + [edited(t, rng, rng.randrange(0, 1 + len(t.split()) // 25)) for t in base * 4]
