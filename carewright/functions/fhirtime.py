@@ -12,7 +12,7 @@ comparisons of the measures use.  A value without an offset is read as UTC.  Sub
 digits are dropped.  Unreadable text gives a null interval.
 
 Everything is built from JVM-side built-ins (regular expressions, casts, timestamp arithmetic),
-so it stays inside whole-stage code generation and is independent of the session time zone.
+so no text leaves the JVM, and it is independent of the session time zone.
 """
 
 from __future__ import annotations
@@ -106,6 +106,12 @@ def point(value: Column) -> Column:
     return let(parts, _point_from_parts)
 
 
+def present_point(value: Column) -> Column:
+    """Like ``point``, but a value that is present and unreadable gives an interval without bounds."""
+    unknown = make_interval(*[F.lit(None)] * len(INTERVAL_FIELDS))
+    return F.when(value.isNotNull(), F.coalesce(point(value), unknown))
+
+
 def period(p: Column) -> Column:
     """Interval of a FHIR Period struct<start, end>: start's first and end's last millisecond.
 

@@ -123,7 +123,7 @@ def observations(current: DataFrame) -> DataFrame:
         r["status"].alias("status"),
         coding_keys(r["code"]).alias("codes"),
         effective.alias("effective"),
-        F.when(_present(r["issued"]), ft.point(r["issued"])).alias("issued"),
+        ft.present_point(r["issued"]).alias("issued"),
         has_value.alias("has_value"),
         r["valueQuantity"]["value"].alias("value_decimal"),
         r["valueQuantity"]["unit"].alias("value_unit"),
@@ -159,7 +159,7 @@ def conditions(current: DataFrame, patient_table: DataFrame) -> DataFrame:
         _onset_choice(r, "onset", birth).alias("onset"),
         _onset_choice(r, "abatement", birth, with_boolean=True).alias("abatement"),
         r["abatementBoolean"].alias("abatement_boolean"),
-        F.when(_present(r["recordedDate"]), ft.point(r["recordedDate"])).alias("recorded"),
+        ft.present_point(r["recordedDate"]).alias("recorded"),
     )
 
 
@@ -185,7 +185,7 @@ def procedures(current: DataFrame, patient_table: DataFrame) -> DataFrame:
 
 
 def _authored(r: Column) -> Column:
-    return F.when(_present(r["authoredOn"]), ft.point(r["authoredOn"]))
+    return ft.present_point(r["authoredOn"])
 
 
 def service_requests(current: DataFrame) -> DataFrame:
@@ -223,7 +223,7 @@ def medication_dispenses(current: DataFrame) -> DataFrame:
         "patient_id",
         "id",
         coding_keys(r["medicationCodeableConcept"]).alias("codes"),
-        F.when(_present(r["whenHandedOver"]), ft.point(r["whenHandedOver"])).alias("handed_over"),
+        ft.present_point(r["whenHandedOver"]).alias("handed_over"),
     )
 
 
@@ -309,5 +309,5 @@ def provenances(current: DataFrame) -> DataFrame:
         "patient_id",
         "id",
         F.transform(F.coalesce(r["target"], F.array()), lambda t: t["reference"]).alias("targets"),
-        F.when(_present(r["recorded"]), ft.point(r["recorded"])).alias("recorded"),
+        ft.present_point(r["recorded"]).alias("recorded"),
     )
