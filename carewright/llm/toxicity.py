@@ -2,14 +2,16 @@
 
 Every word has a score: how much likelier it, or its stem, is in toxic than in clean documents,
 smoothed by a Dirichlet prior that follows the corpus, less a fixed drift, so that ordinary
-text falls and a run of abuse rises.  One linear scan finds a text's segments of maximal sum.  How high such
-a sum gets by chance alone follows an extreme-value distribution, which turns the best
-segment into an expected number of chance finds; a logistic curve fitted on labelled documents
-turns that into a probability.
+text falls and a run of abuse rises.  One linear scan finds a text's segments of maximal sum.
+How many segments of such a sum clean text has by chance is counted on labelled documents, and
+beyond the sums seen there it decays exponentially.  A document's evidence is how unlikely its
+best segments are together, so many weak insults far apart count as much as one outburst; a
+logistic curve fitted on labelled documents turns that into a probability.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,14 +27,32 @@ PRIOR = 0.03  # prior belief that both classes use words alike, as a share of th
 CERTAINTY = 2.5  # standard errors that a word's log odds must clear
 DRIFT = 1.0
 STEMS = (4, 6)  # bytes at a word's start that count as a token too, for inflected words
-EULER = 0.5772156649
+STEP = 0.125  # width of the cells in which segments are counted by their sum
+SEEN = 5  # segments of clean text from which on their number is trusted
+
+
+def _log_moments(r: int) -> list[float]:
+    """Logs of the mean of exp(t * sum of the ``r`` highest surprises) in clean text, for t in ``TILTS``.
+
+    Numbers of segments expected by chance are the arrival times of a Poisson process of rate 1,
+    and a surprise is minus the log of one.  Given the r-th, those before it are uniform.
+    """
+    return [math.lgamma(r * (1 - t)) - math.lgamma(r) - (r - 1) * math.log(1 - t) for t in TILTS]
+
+
+TILTS = np.append(np.arange(64) / 64, [0.99, 0.995, 0.999])
+SIZES = [1]  # numbers of best segments that are tried together; no text has more than the last
+while SIZES[-1] < 1 << 31:
+    SIZES.append(max(SIZES[-1] + 1, SIZES[-1] * 5 // 4))
+LOG_MOMENTS = np.array([_log_moments(r) for r in SIZES])
+SIZES = np.array(SIZES)
 
 
 @dataclass
 class ToxicityModel:
     scores: np.ndarray  # by word bucket
-    rate: float  # of decay of the extreme-value distribution
-    log_k: float  # its constant
+    rate: float  # of decay of the number of segments beyond the sums in ``expected``
+    expected: np.ndarray  # log of the segments per word of clean text with a sum of 0, STEP, 2 * STEP... or more
     slope: float
     offset: float
 
@@ -107,15 +127,25 @@ def maximal_segments(scores: np.ndarray, least: float) -> list[tuple[int, int, f
     return [(a, b, float(h - lo)) for a, b, lo, h in zip(first, last, low, high) if h - lo >= least]
 
 
-def best_sums(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Largest segment sum of each document, 0 if no word scores above 0."""
-    out = np.zeros(len(offsets) - 1)
-    some = np.flatnonzero(np.diff(offsets))
-    hits = np.add.reduceat(scores > 0, offsets[some]) if len(some) else some
-    for k in some[hits > 0].tolist():
-        total = np.append(0.0, np.cumsum(scores[offsets[k] : offsets[k + 1]], dtype=np.float64))
-        out[k] = (total - np.minimum.accumulate(total)).max()
-    return out
+def surprises(model: ToxicityModel, sums: np.ndarray, words: int) -> np.ndarray:
+    """Minus the log of how many segments as good chance would give a text of that length, for each sum."""
+    last = len(model.expected) - 1
+    seen = model.expected[np.minimum(sums / STEP, last).astype(np.intp)]
+    return model.rate * np.maximum(0, sums - last * STEP) - seen - math.log(max(words, 1))
+
+
+def evidence(found: np.ndarray) -> float:
+    """Minus the log of the chance that the best segments of a clean text are as surprising together, 0 at least.
+
+    ``found``: the surprise of every segment.  Each number of best ones is judged by the sum
+    of their surprises (Chernoff's bound), less a charge for the numbers tried before; the best counts.
+    """
+    sizes = int(np.searchsorted(SIZES, len(found), side="right"))
+    if sizes == 0:
+        return 0.0
+    total = np.cumsum(np.sort(found)[::-1])[SIZES[:sizes] - 1]
+    bounds = (total[:, None] * TILTS - LOG_MOMENTS[:sizes]).max(1) - 2 * np.log(1 + np.arange(sizes))
+    return max(0.0, float(bounds.max()))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -144,19 +174,38 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     counts[found["toxic"].astype(int), found["bucket"].astype(int)] = found["n"]
     scores = word_scores(counts)
     rate = decay_rate(scores, (counts[0] + 1e-9) / (counts[0] + 1e-9).sum())
-    model = ToxicityModel(scores.astype(np.float32), rate, 0.0, 1.0, 0.0)
-    seen = _scan(rows, model, [key, "__label"], text, np.inf).select("__label", "best", "words").toPandas()
-    y, best, words = (seen[c].to_numpy(float) for c in ("__label", "best", "words"))
-    chance = (y <= 0) & (best > 0)
-    if chance.any():  # the mean of a Gumbel distribution is its mode plus Euler's constant
-        model.log_k = float(np.mean(rate * best[chance] - np.log(words[chance])) - EULER)
-    model.slope, model.offset = fit_logistic(evidence(model, best, words), (y > 0).astype(float))
+    model = ToxicityModel(scores.astype(np.float32), rate, np.zeros(1), 1.0, 0.0)
+    model.expected = segments_expected(rows.where("__label <= 0"), model, text)
+    seen = _scan(rows, model, ["__label"], text, np.inf).select("__label", "evidence").toPandas()
+    model.slope, model.offset = fit_logistic(seen["evidence"].to_numpy(float), (seen["__label"] > 0).to_numpy(float))
     return model
 
 
-def evidence(model: ToxicityModel, best: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Minus the log of how many segments as good chance would give a text of that length, 0 at least."""
-    return np.maximum(0, model.rate * best - model.log_k - np.log(np.maximum(words, 1)))
+def _segments(column: pa.Array, model: ToxicityModel):
+    """Row, number of words and maximal segments of every text."""
+    for row, at, hashes in document_words(column, letters=True, stems=STEMS):
+        scores = model.scores.take(_bucket(hashes)).max(0)
+        for k in range(len(at) - 1):
+            yield row + k, int(at[k + 1] - at[k]), maximal_segments(scores[at[k] : at[k + 1]], 0.0)
+
+
+def segments_expected(clean: DataFrame, model: ToxicityModel, text: str) -> np.ndarray:
+    """The model's ``expected``, counted on clean documents."""
+
+    def count(batches):
+        for batch in batches:
+            cells, total = [], 0
+            for _, words, segments in _segments(batch.column(0), model):
+                total += words
+                cells += [int(s / STEP) for _, _, s in segments]
+            cell, n = np.unique(np.array(cells, np.int64), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"cell": np.append(-1, cell), "n": np.append(total, n)})
+
+    found = clean.select(F.col(text).alias("text")).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    words = max(int(found["n"][found["cell"] < 0].sum()), 1)
+    found = found[found["cell"] >= 0]
+    as_good = np.bincount(found["cell"].astype(int), found["n"].astype(int), minlength=1)[::-1].cumsum()[::-1]
+    return np.log(np.maximum(as_good[: max(1, int((as_good >= SEEN).sum()))], 1) / words)
 
 
 def _scan(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str, surprise: float) -> DataFrame:
@@ -164,29 +213,27 @@ def _scan(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str, sur
 
     def scan(batches):
         for batch in batches:
-            best, words, found = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64), [[] for _ in range(batch.num_rows)]
-            for row, at, hashes in document_words(batch.column(len(keep)), letters=True, stems=STEMS):
-                scores, rows = model.scores.take(_bucket(hashes)).max(0), slice(row, row + len(at) - 1)
-                best[rows], words[rows] = best_sums(scores, at), np.diff(at)
-                for k in np.flatnonzero(evidence(model, best[rows], words[rows]) >= surprise).tolist():
-                    chance = model.log_k + np.log(words[row + k])
-                    segments = maximal_segments(scores[at[k] : at[k + 1]], (surprise + chance) / model.rate)
-                    found[row + k] = [{"first_word": a, "last_word": b, "evidence": model.rate * s - chance} for a, b, s in segments]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(best), pa.array(words), pa.array(found, passage)], names=[*keep, "best", "words", "passages"])
+            total, found = np.zeros(batch.num_rows), [[] for _ in range(batch.num_rows)]
+            for row, words, segments in _segments(batch.column(len(keep)), model):
+                if segments:
+                    each = surprises(model, np.array([s for _, _, s in segments]), words)
+                    total[row] = evidence(each)
+                    found[row] = [{"first_word": a, "last_word": b, "evidence": e} for (a, b, _), e in zip(segments, each.tolist()) if e >= surprise]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(total), pa.array(found, passage)], names=[*keep, "evidence", "passages"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
-    schema = f"{fields}, best double, words long, passages array<struct<first_word: int, last_word: int, evidence: double>>"
+    schema = f"{fields}, evidence double, passages array<struct<first_word: int, last_word: int, evidence: double>>"
     return docs.select(*keep, F.col(text).alias("__text")).mapInArrow(scan, schema)
 
 
 def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text", chance: float = 0.01) -> DataFrame:
     """``keep`` columns of every row plus ``score`` (0 to 1), ``predicted`` and ``passages``.
 
+    All segments add to the score, also those too weak to be listed.
     ``passages``: every segment of which chance would give fewer than ``chance`` in a text of
     that length, by its first and last word (runs of letters, from 0).  Whole texts are scanned.
     A null, empty or wordless text gives no evidence and so the lowest score.
     """
     found = _scan(docs, model, keep, text, -float(np.log(chance)))
-    z = F.greatest(F.lit(0.0), model.rate * F.col("best") - model.log_k - F.log(F.greatest("words", F.lit(1))))
-    p = 1 / (1 + F.exp(-(model.slope * z + model.offset)))
+    p = 1 / (1 + F.exp(-(model.slope * F.col("evidence") + model.offset)))
     return found.select(*keep, p.alias("score"), (p >= 0.5).cast("int").alias("predicted"), "passages")
