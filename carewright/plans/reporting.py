@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewright.period import DEFAULT_PERIOD, MeasurementPeriod
-from carewright.plans import cervical, statin
+from carewright.plans import cervical, frailty, hospitalization, statin
 from carewright.sources.runs import validate_runs
+from carewright.storage import write_once
 from carewright.store import ClinicalStore
 
 
@@ -75,19 +78,53 @@ def _run_counts(store: ClinicalStore, kind: str, mp: MeasurementPeriod) -> DataF
     )
 
 
+def _of_periods(periods: list[MeasurementPeriod], evaluate: Callable[[MeasurementPeriod], DataFrame]) -> DataFrame:
+    """Rows of ``evaluate`` for every period, with the period's bounds."""
+    parts = [evaluate(mp).select(mp.start_lit().alias("mp_start"), mp.end_lit().alias("mp_end"), "*") for mp in periods]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def frailty_exclusion_runs(store: ClinicalStore, runs: DataFrame, periods: list[MeasurementPeriod]) -> DataFrame:
+    """The exclusion library for every patient and run; ``runs``: ``(run_id, mp_start, mp_end)``."""
+    rows = _of_periods(periods, lambda mp: frailty.frailty_exclusion(store, mp))
+    return rows.join(F.broadcast(runs), ["mp_start", "mp_end"]).select("run_id", *rows.columns[2:])
+
+
+def hospitalization_window_runs(store: ClinicalStore, runs: DataFrame, periods: list[MeasurementPeriod]) -> DataFrame:
+    """Hospitalization, first ICU stay and day windows of the inpatient encounters that end in each run's period."""
+    key = ["patient_id", "encounter_id"]
+    chosen = _of_periods(periods, lambda mp: hospitalization.inpatient_encounters(store, mp).select(key))
+    stays = hospitalization.hospitalization_with_observation(store).select(*key, "hosp_start", "hosp_end", "length_days")
+    windows = hospitalization.vte_icu_windows(store)
+    rows = chosen.join(F.broadcast(runs), ["mp_start", "mp_end"]).select("run_id", *key)
+    return rows.join(stays.join(windows, key), key, "left").select("run_id", *stays.columns, *windows.columns[2:])
+
+
+# Libraries that define no populations: their result is rows, not counts.
+WITHOUT_COUNTS = {"frailty": frailty_exclusion_runs, "hospitalization": hospitalization_window_runs}
+
+
 def evaluate_measure_runs(store: ClinicalStore, runs: DataFrame) -> DataFrame:
     """Evaluate each requested run with its own period; each distinct period is computed once.
 
     The request list (not patient data) is read on the Spark driver to plan one evaluation per
     distinct ``(measure, period)``; the current resources are persisted so the evaluations
-    share one parse of the patient files.
+    share one parse of the patient files.  The frailty and hospitalization libraries define no
+    populations, so their runs have null counts; the rows they give are written to the shared
+    folder, as ``frailty-runs-...`` and ``hospitalization-runs-...``.
     """
     checked = validate_runs(runs)
     plans = checked.where(F.col("status") == "pending").select("kind", "mp_start", "mp_end").distinct().collect()
     counts = None
     if plans:
         store.current.persist(StorageLevel.MEMORY_AND_DISK)
-    for p in sorted(plans, key=lambda r: (r["kind"], r["mp_start"], r["mp_end"])):
+    for kind, evaluate in WITHOUT_COUNTS.items():
+        periods = [MeasurementPeriod(p["mp_start"], p["mp_end"]) for p in plans if p["kind"] == kind]
+        if periods:
+            wanted = checked.where((F.col("status") == "pending") & (F.col("kind") == kind)).select("run_id", "mp_start", "mp_end")
+            write_once(evaluate(store, wanted, periods), f"{kind}-runs")
+    counted = [p for p in plans if p["kind"] not in WITHOUT_COUNTS]
+    for p in sorted(counted, key=lambda r: (r["kind"], r["mp_start"], r["mp_end"])):
         part = _run_counts(store, p["kind"], MeasurementPeriod(p["mp_start"], p["mp_end"]))
         counts = part if counts is None else counts.unionByName(part)
     status = F.when(F.col("status") == "pending", F.lit("done")).otherwise(F.col("status"))

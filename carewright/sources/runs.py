@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from carewright.functions import fhirtime as ft
 
-SUPPORTED = {"cervicalcancerscreening": "cervical", "statinatdischarge": "statin"}
+SUPPORTED = {
+    "cervicalcancerscreening": "cervical",
+    "statinatdischarge": "statin",
+    "frailtyexclusion": "frailty",
+    "hospitalizationwindows": "hospitalization",
+}
 
 
 def read_measure_runs(spark: SparkSession, path: str) -> DataFrame:
