@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from carewright.llm.tables import bounded_labels
 from carewright.llm.text import document_words
+from carewright.storage import write_once
 
-BUCKETS = 1 << 18  # of word hashes
+GATHERED = 1 << 20  # words counted at a time
 PRIOR = 0.03  # prior belief that both classes use words alike, as a share of the corpus
 CERTAINTY = 2.5  # standard errors that a word's log odds must clear
 DRIFT = 1.0
@@ -50,46 +51,70 @@ SIZES = np.array(SIZES)
 
 @dataclass
 class ToxicityModel:
-    scores: np.ndarray  # by word bucket
+    words: np.ndarray  # hashes of the words and stems that tell the classes apart, ascending, and the greatest hash
+    scores: np.ndarray  # theirs; all other words have the neutral score
     rate: float  # of decay of the number of segments beyond the sums in ``expected``
     expected: np.ndarray  # log of the segments per word of clean text with a sum of 0, STEP, 2 * STEP... or more
     slope: float
     offset: float
 
 
-def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(46)).astype(np.intp)
-
-
 def word_counts(labelled: DataFrame, text: str, label: str) -> DataFrame:
-    """``(toxic, bucket, n)``: how often toxic and clean documents use the words and stems of a bucket."""
+    """``(word, clean, toxic)``: how often clean and toxic documents use each word and stem, by its 64-bit hash."""
+
+    def counted(hashes, sides):
+        words, at = np.unique(np.concatenate(hashes), return_inverse=True)
+        toxic = np.bincount(at, np.concatenate(sides), len(words)).astype(np.int64)
+        return pa.RecordBatch.from_pydict({"word": words.view(np.int64), "clean": np.bincount(at, minlength=len(words)) - toxic, "toxic": toxic})
 
     def count(batches):
-        total = np.zeros((2, BUCKETS), np.int64)
+        hashes, sides, size = [], [], 0
         for batch in batches:
-            toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+            toxic = batch.column(1).to_numpy(zero_copy_only=False)
             for row, at, words in document_words(batch.column(0), letters=True, stems=STEMS):
-                side = np.repeat(toxic[row : row + len(at) - 1], np.diff(at))
-                total += np.bincount((side * BUCKETS + _bucket(words)).ravel(), minlength=2 * BUCKETS).reshape(2, BUCKETS)
-        side, bucket = np.nonzero(total)
-        yield pa.RecordBatch.from_pydict({"toxic": side, "bucket": bucket, "n": total[side, bucket]})
+                hashes.append(words.ravel())
+                sides.append(np.tile(np.repeat(toxic[row : row + len(at) - 1], np.diff(at)), len(words)))
+                size += words.size
+                if size >= GATHERED:
+                    yield counted(hashes, sides)
+                    hashes, sides, size = [], [], 0
+        if size:
+            yield counted(hashes, sides)
 
     rows = labelled.select(F.col(text).alias("text"), (F.col(label) > 0).cast("int").alias("toxic"))
-    return rows.mapInArrow(count, "toxic long, bucket long, n long").groupBy("toxic", "bucket").agg(F.sum("n").alias("n"))
+    found = rows.mapInArrow(count, "word long, clean long, toxic long")
+    return found.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def word_scores(counts: np.ndarray) -> np.ndarray:
-    """Score of every bucket from ``counts`` (2 x buckets; clean, toxic).
+def word_scores(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Score of every word from ``counts`` (2 x words; clean, toxic) and those of all words together.
 
     The log odds ratio shrinks towards 0 by its standard error, so a word seen only a few times
     says nothing, whichever documents it was in.
     """
     smooth = counts + PRIOR * counts.sum(0) + 1e-9
-    odds = np.log(smooth) - np.log(np.maximum(smooth.sum(1, keepdims=True) - smooth, 1e-9))
+    odds = np.log(smooth) - np.log(np.maximum((totals + PRIOR * totals.sum())[:, None] - smooth, 1e-9))
     ratio, error = odds[1] - odds[0], np.sqrt((1 / smooth).sum(0))
     return np.sign(ratio) * np.maximum(np.abs(ratio) - CERTAINTY * error, 0) - DRIFT
 
 
+def telling_words(counts: DataFrame, totals: np.ndarray) -> DataFrame:
+    """``(word, clean, score)`` of the words whose score isn't neutral, a short list."""
+
+    def judge(batches):
+        for batch in batches:
+            scores = word_scores(np.stack([batch.column(c).to_numpy() for c in (1, 2)]).astype(float), totals)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores)], names=["word", "clean", "score"]).filter(pa.array(scores != -DRIFT))
+
+    return counts.select("word", "clean", "toxic").mapInArrow(judge, "word long, clean long, score double")
+
+
+def scores_of(model: ToxicityModel, hashes: np.ndarray) -> np.ndarray:
+    """Score of each word: the highest of its own and its stems' (rows of ``hashes``)."""
+    at = np.searchsorted(model.words, hashes)
+    return np.where(model.words[at] == hashes, model.scores[at], np.float32(-DRIFT)).max(0)
+
+
 def decay_rate(scores: np.ndarray, share: np.ndarray) -> float:
     """The positive x at which the mean of exp(x * score) over ordinary words is 1."""
     mean = lambda x: float(np.log(np.maximum(share @ np.exp(np.minimum(x * scores, 600)), 1e-300)))
@@ -169,12 +194,15 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     """
     known = bounded_labels(labels.select(key, label), key, label, max_labels).withColumnRenamed(label, "__label")
     rows = docs.select(key, text).join(F.broadcast(known), key)
-    found = word_counts(rows, text, "__label").toPandas()
-    counts = np.zeros((2, BUCKETS))
-    counts[found["toxic"].astype(int), found["bucket"].astype(int)] = found["n"]
-    scores = word_scores(counts)
-    rate = decay_rate(scores, (counts[0] + 1e-9) / (counts[0] + 1e-9).sum())
-    model = ToxicityModel(scores.astype(np.float32), rate, np.zeros(1), 1.0, 0.0)
+    counts = write_once(word_counts(rows, text, "__label"), "word-counts")
+    totals = np.array([n or 0 for n in counts.agg(F.sum("clean"), F.sum("toxic")).first()], float)
+    telling = telling_words(counts, totals).toPandas()
+    words, scores, clean = telling["word"].to_numpy(np.int64).view(np.uint64), telling["score"].to_numpy(float), telling["clean"].to_numpy(float)
+    share = np.append(clean, totals[0] - clean.sum() + 1e-9)
+    rate = decay_rate(np.append(scores, -DRIFT), share / share.sum())
+    order = np.argsort(words)
+    last = np.uint64(0xFFFFFFFFFFFFFFFF)  # so that every hash has a place in the list
+    model = ToxicityModel(np.append(words[order], last), np.append(scores[order], -DRIFT).astype(np.float32), rate, np.zeros(1), 1.0, 0.0)
     model.expected = segments_expected(rows.where("__label <= 0"), model, text)
     seen = _scan(rows, model, ["__label"], text, np.inf).select("__label", "evidence").toPandas()
     model.slope, model.offset = fit_logistic(seen["evidence"].to_numpy(float), (seen["__label"] > 0).to_numpy(float))
@@ -184,7 +212,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 def _segments(column: pa.Array, model: ToxicityModel):
     """Row, number of words and maximal segments of every text."""
     for row, at, hashes in document_words(column, letters=True, stems=STEMS):
-        scores = model.scores.take(_bucket(hashes)).max(0)
+        scores = scores_of(model, hashes)
         for k in range(len(at) - 1):
             yield row + k, int(at[k + 1] - at[k]), maximal_segments(scores[at[k] : at[k + 1]], 0.0)
 

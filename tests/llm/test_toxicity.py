@@ -1,8 +1,11 @@
 import random
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 
 from carewright.llm import toxicity
+from carewright.llm.text import document_words
 
 
 def test_weak_insults_far_apart_add_up(spark):
@@ -31,3 +34,17 @@ def test_evidence_is_rarely_high_by_chance():
     chance = [toxicity.evidence(-np.log(np.cumsum(rng.exponential(size=50)))) for _ in range(4000)]
     assert np.mean(np.array(chance) > 3) < np.exp(-3)
     assert toxicity.evidence(np.full(20, 1.0)) > toxicity.evidence(np.full(2, 1.0))
+
+
+def test_words_with_similar_hashes_have_own_scores(spark):
+    # Made-up words, of which two have the first 18 bits of their hashes in common: one is only in clean texts, one only in toxic ones.
+    words = ["".join(x) for x in product("bdfgklmn", "aeiou", "rstv", "aeiou", "bdfg")]
+    [(_, _, hashes)] = document_words(pa.array([" ".join(words)]), letters=True)
+    order = np.argsort(hashes)
+    near = int(np.flatnonzero(np.diff(hashes[order] >> np.uint64(46)) == 0)[0])
+    clean, toxic = order[near], order[near + 1]
+    rows = [(i, " ".join([words[toxic if i % 2 else clean], *words[i::40]] * 5), i % 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    scores = toxicity.scores_of(model, hashes[None, [clean, toxic]])
+    assert scores[0] < -toxicity.DRIFT and scores[1] > 0
