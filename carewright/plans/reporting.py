@@ -125,7 +125,8 @@ def evaluate_measure_runs(store: ClinicalStore, runs: DataFrame) -> DataFrame:
             write_once(evaluate(store, wanted, periods), f"{kind}-runs")
     counted = [p for p in plans if p["kind"] not in WITHOUT_COUNTS]
     for p in sorted(counted, key=lambda r: (r["kind"], r["mp_start"], r["mp_end"])):
-        part = _run_counts(store, p["kind"], MeasurementPeriod(p["mp_start"], p["mp_end"]))
+        # Each period is evaluated on its own: one plan for all would fill the driver's memory.
+        part = write_once(_run_counts(store, p["kind"], MeasurementPeriod(p["mp_start"], p["mp_end"])), "run-counts")
         counts = part if counts is None else counts.unionByName(part)
     status = F.when(F.col("status") == "pending", F.lit("done")).otherwise(F.col("status"))
     if counts is None:
