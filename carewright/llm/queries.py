@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewright.llm import language_id, mixing, near_vectors, packing, quality, shingle_join, token_counts, toxicity, vector_graph, warc
+from carewright.llm import language_id, mixing, near_vectors, packing, quality, repeated_passages, shingle_join, token_counts, toxicity, vector_graph, warc
 from carewright.llm.tables import fold
 from carewright.storage import write_once
 
@@ -77,3 +77,9 @@ def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def link_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near copies among all documents: 90 % of their three-word shingles in common."""
     return shingle_join.similar_texts(_table(spark, folder, "documents"), shingle_join.Similarity(words=3, percent=90))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that stay of every document when passages of 35 words that occur elsewhere are removed."""
+    kept = repeated_passages.without_repeats(_table(spark, folder, "documents"), length=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
