@@ -22,7 +22,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewright.llm.tables import SHORT
 from carewright.llm.text import mix
 from carewright.storage import write_once
 
@@ -94,12 +93,6 @@ def repeated_windows(texts: list[np.ndarray], copies: np.ndarray, length: int) -
     return np.bitwise_or.reduceat(again.astype(np.int64) << nth, np.cumsum(counts) - counts)
 
 
-def _sent_if_small(table: DataFrame, lists: str) -> DataFrame:
-    """Mark a stored table of lists to be sent to every executor if they are short in total."""
-    total = table.agg(F.sum(F.size(lists))).first()[0] or 0
-    return F.broadcast(table) if total <= SHORT else table
-
-
 def _find(length: int) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,7 +209,7 @@ def without_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text
         F.collect_list(F.struct("anchor", "content", "copies", "texts", F.col("one.at").alias("at"), F.col("one.n").alias("n"))).alias("wanted")
     )
     asked = write_once(asked, "asked-segments")
-    one_each = plain.select("text_key", "text").join(_sent_if_small(asked, "wanted"), "text_key").select("text", "wanted")
+    one_each = plain.select("text_key", "text").join(asked, "text_key").select("text", "wanted")
     told = write_once(one_each.mapInArrow(_fetch(length), "anchor long, content long, copies long, texts long, words array<long>"), "segment-words").drop_duplicates(["anchor", "content"])
 
     small = told.where(F.col("texts") <= CROWD).select("anchor", "content", "copies", "words")
@@ -228,6 +221,6 @@ def without_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text
 
     repeated = write_once(alike.union(by_tree.where("repeated <> 0")).union(by_window), "repeated")
     marks = found.join(repeated, ["anchor", "content"]).groupBy("text_key").agg(F.collect_set(F.struct("at", "repeated")).alias("marks"))
-    marked = plain.join(_sent_if_small(write_once(marks, "marks"), "marks"), "text_key", "left").select("id", "text", "marks")
+    marked = plain.join(marks, "text_key", "left").select("id", "text", "marks")
     kind = docs.schema[key].dataType.simpleString()
     return marked.mapInArrow(_remove(length), f"id {kind}, n_words long, n_removed long, kept string").withColumnRenamed("id", key)
