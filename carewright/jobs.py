@@ -11,9 +11,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carewright.plans import cervical, common, frailty, hospitalization, ingest, reporting, statin, tables
-from carewright.sources.runs import read_measure_runs
+from carewright.plans import cervical, common, frailty, hospitalization, ingest, reporting, runs, statin, tables
+from carewright.sources.runs import read_measure_runs, validate_runs
 from carewright.sources.valuesets import load_valuesets, read_valueset_files
+from carewright.storage import write_once
 from carewright.store import ClinicalStore
 from carewright.streaming.bundles_stream import run_bundle_stream_ingest, run_cervical_screening_stream, stream_root
 
@@ -198,15 +199,15 @@ def stroke_encounters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ischemic_stroke_denominator(spark: SparkSession, folder: str) -> DataFrame:
-    return statin.ischemic_stroke_denominator(_store(spark, folder))
+    return statin.ischemic_stroke_denominator(statin.stroke_encounters(_store(spark, folder)))
 
 
 def stroke_discharge_disposition(spark: SparkSession, folder: str) -> DataFrame:
-    return statin.stroke_discharge_disposition(_store(spark, folder))
+    return statin.stroke_discharge_disposition(statin.stroke_encounters(_store(spark, folder)))
 
 
 def day_of_or_day_after(spark: SparkSession, folder: str) -> DataFrame:
-    return statin.day_of_or_day_after(_store(spark, folder))
+    return statin.day_of_or_day_after(statin.stroke_encounters(_store(spark, folder)))
 
 
 def comfort_interventions(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +215,8 @@ def comfort_interventions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def comfort_during_hospitalization(spark: SparkSession, folder: str) -> DataFrame:
-    return statin.comfort_during_hospitalization(_store(spark, folder))
+    store = _store(spark, folder)
+    return statin.comfort_during_hospitalization(store, statin.stroke_encounters(store))
 
 
 def statin_at_discharge_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,19 +232,23 @@ def statin_allergy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def low_ldl_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    return statin.low_ldl_encounters(_store(spark, folder))
+    store = _store(spark, folder)
+    return statin.low_ldl_encounters(store, statin.stroke_encounters(store))
 
 
 def statin_numerator(spark: SparkSession, folder: str) -> DataFrame:
-    return statin.statin_numerator(_store(spark, folder))
+    store = _store(spark, folder)
+    return statin.statin_numerator(store, statin.stroke_encounters(store))
 
 
 def statin_exception(spark: SparkSession, folder: str) -> DataFrame:
-    return statin.statin_exception(_store(spark, folder))
+    store = _store(spark, folder)
+    return statin.statin_exception(store, statin.stroke_encounters(store))
 
 
 def statin_initial_population(spark: SparkSession, folder: str) -> DataFrame:
-    return statin.statin_initial_population(_store(spark, folder))
+    store = _store(spark, folder)
+    return statin.statin_initial_population(store, statin.stroke_encounters(store))
 
 
 def statin_discharge(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,9 +285,28 @@ def measure_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.measure_summary(_store(spark, folder))
 
 
+def _requested(spark: SparkSession, folder: str) -> DataFrame:
+    return read_measure_runs(spark, os.path.join(folder, "measure_runs.parquet"))
+
+
 def evaluate_measure_runs(spark: SparkSession, folder: str) -> DataFrame:
-    runs = read_measure_runs(spark, os.path.join(folder, "measure_runs.parquet"))
-    return reporting.evaluate_measure_runs(_store(spark, folder), runs)
+    return runs.evaluate_measure_runs(_store(spark, folder), _requested(spark, folder))
+
+
+def frailty_exclusion_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.frailty_exclusion_runs(_store(spark, folder), write_once(validate_runs(_requested(spark, folder)), "requested-runs"))
+
+
+def hospitalization_window_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.hospitalization_window_runs(_store(spark, folder), write_once(validate_runs(_requested(spark, folder)), "requested-runs"))
+
+
+def measure_run_results(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.measure_run_results(_store(spark, folder), _requested(spark, folder))
+
+
+def measure_summary_by_race(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting.measure_summary_by_race(_store(spark, folder))
 
 
 def render_measure_results(spark: SparkSession, folder: str) -> DataFrame:

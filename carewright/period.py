@@ -1,14 +1,14 @@
-"""Measurement period parameter.
+"""Measurement periods, as the measures ask for them.
 
-A period is stored closed at millisecond precision, in UTC: ``start`` is its first and ``end``
-its last millisecond (the default is calendar 2019, 2019-01-01 00:00:00.000 to
-2019-12-31 23:59:59.999).  Values enter plans as literals, so Catalyst folds them and pushes
-the comparisons down.
+A period is closed, at millisecond precision, in UTC: the default is calendar 2019, from
+2019-01-01 00:00:00.000 to 2019-12-31 23:59:59.999.  A :class:`MeasurementPeriod` enters plans as
+literals, so Catalyst folds them and pushes the comparisons down.  :class:`PeriodOfPatient` reads the
+bounds from every row's patient key instead, so one plan serves any number of periods
+(see :mod:`carewright.periods_view`).
 """
 
 from __future__ import annotations
 
-import calendar
 import datetime as dt
 from dataclasses import dataclass
 
@@ -18,13 +18,6 @@ from pyspark.sql import functions as F
 ONE_MS = dt.timedelta(milliseconds=1)
 
 
-def shift_years(t: dt.datetime, years: int) -> dt.datetime:
-    """Calendar shift by whole years; Feb 29 falls back to Feb 28."""
-    y = t.year + years
-    day = min(t.day, calendar.monthrange(y, t.month)[1])
-    return t.replace(year=y, day=day)
-
-
 def ts_lit(t: dt.datetime) -> Column:
     """A ``timestamp_ntz`` literal, independent of the session time zone."""
     return F.expr(f"TIMESTAMP_NTZ '{t.strftime('%Y-%m-%d %H:%M:%S')}.{t.microsecond // 1000:03d}'")
@@ -34,35 +27,31 @@ def date_lit(d: dt.date) -> Column:
     return F.expr(f"DATE '{d.isoformat()}'")
 
 
-@dataclass(frozen=True)
-class MeasurementPeriod:
-    start: dt.datetime
-    end: dt.datetime
+class Period:
+    """Tests and dates that follow from a period's two bounds."""
 
-    @classmethod
-    def calendar_year(cls, year: int = 2019) -> "MeasurementPeriod":
-        return cls(dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1) - ONE_MS)
+    def start_lit(self) -> Column:
+        raise NotImplementedError
 
-    @property
-    def start_day(self) -> dt.date:
-        return self.start.date()
+    def end_lit(self) -> Column:
+        raise NotImplementedError
 
-    @property
-    def end_day(self) -> dt.date:
-        return self.end.date()
+    def first_day(self) -> Column:
+        return self.start_lit().cast("date")
 
-    def start_lit(self) -> Column:
-        return ts_lit(self.start)
+    def last_day(self) -> Column:
+        return self.end_lit().cast("date")
 
-    def end_lit(self) -> Column:
-        return ts_lit(self.end)
+    def years_before_end(self, years: int) -> Column:
+        """The end shifted back by calendar years; Feb 29 falls back to Feb 28."""
+        return F.timestamp_add("YEAR", F.lit(-years), self.end_lit())
 
-    def years_before_end(self, years: int) -> dt.datetime:
-        return shift_years(self.end, -years)
+    def year_before_first_day(self) -> Column:
+        return F.add_months(self.first_day(), -12)
 
     def days_between(self, day_col: Column) -> Column:
         """The day lies in the period's calendar days (null-safe: null is false)."""
-        return F.coalesce(day_col.between(date_lit(self.start_day), date_lit(self.end_day)), F.lit(False))
+        return F.coalesce(day_col.between(self.first_day(), self.last_day()), F.lit(False))
 
     def contains_days(self, interval: Column) -> Column:
         """Both local days of the interval lie within the period's days (``during day of``)."""
@@ -76,4 +65,30 @@ class MeasurementPeriod:
         return F.coalesce(interval.isNotNull() & starts_ok & ends_ok, F.lit(False))
 
 
+@dataclass(frozen=True)
+class MeasurementPeriod(Period):
+    start: dt.datetime
+    end: dt.datetime
+
+    @classmethod
+    def calendar_year(cls, year: int = 2019) -> "MeasurementPeriod":
+        return cls(dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1) - ONE_MS)
+
+    def start_lit(self) -> Column:
+        return ts_lit(self.start)
+
+    def end_lit(self) -> Column:
+        return ts_lit(self.end)
+
+
+class PeriodOfPatient(Period):
+    """The period that a row's ``patient_id`` names, next to the patient."""
+
+    def start_lit(self) -> Column:
+        return F.col("patient_id.mp_start")
+
+    def end_lit(self) -> Column:
+        return F.col("patient_id.mp_end")
+
+
 DEFAULT_PERIOD = MeasurementPeriod.calendar_year(2019)

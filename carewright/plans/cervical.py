@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carewright.functions import fhirtime as ft
 from carewright.operators.intervals import band_join
-from carewright.period import DEFAULT_PERIOD, MeasurementPeriod, date_lit, ts_lit
+from carewright.period import DEFAULT_PERIOD, Period
 from carewright.plans import common
 from carewright.store import ClinicalStore
 
@@ -25,7 +25,7 @@ ACTIVE_CONDITION = "http://terminology.hl7.org/CodeSystem/condition-clinical|act
 
 def _lab_results(store: ClinicalStore, valueset: str) -> DataFrame:
     return store.observation.where(
-        store.in_sets(F.col("codes"), valueset) & F.col("status").isin(*REPORTABLE) & F.col("has_value")
+        store.in_sets("codes", valueset) & F.col("status").isin(*REPORTABLE) & F.col("has_value")
     )
 
 
@@ -38,13 +38,13 @@ def pap_with_results(store: ClinicalStore) -> DataFrame:
     )
 
 
-def _ends_in_lookback(mp: MeasurementPeriod, years: int):
-    lo, hi = ts_lit(mp.years_before_end(years)), mp.end_lit()
+def _ends_in_lookback(mp: Period, years: int):
+    lo, hi = mp.years_before_end(years), mp.end_lit()
     end = F.col("effective.interval.end_utc")
     return (end >= lo) & (end < hi)
 
 
-def pap_within_3_years(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def pap_within_3_years(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     return (
         _lab_results(store, "PapTest")
         .where(_ends_in_lookback(mp, 3))
@@ -52,7 +52,7 @@ def pap_within_3_years(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PER
     )
 
 
-def pap_within_5_years(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def pap_within_5_years(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     """Paps at age 30+ (at the test's local day) ending within five years before MP end."""
     paps = _lab_results(store, "PapTest").where(_ends_in_lookback(mp, 5))
     births = store.patient.select("patient_id", "birth_date")
@@ -62,7 +62,7 @@ def pap_within_5_years(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PER
     )
 
 
-def pap_with_hpv_within_5_years(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def pap_with_hpv_within_5_years(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     """Five-year Paps with an HPV test starting within 24 hours either side (a band join on
     the patient and day bucket)."""
     paps = pap_within_5_years(store, mp).select(
@@ -78,7 +78,7 @@ def pap_with_hpv_within_5_years(store: ClinicalStore, mp: MeasurementPeriod = DE
     return pairs.groupBy("patient_id", "observation_id").agg(F.count("*").cast("int").alias("hpv_count"))
 
 
-def absence_of_cervix(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def absence_of_cervix(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     onset = F.col("onset.interval.start_utc")
     return store.condition.where(
         F.array_contains("codes", ABSENT_CERVIX)
@@ -88,23 +88,23 @@ def absence_of_cervix(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERI
     ).select("patient_id", F.col("id").alias("condition_id"), onset.alias("onset_start"))
 
 
-def surgical_absence_of_cervix(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def surgical_absence_of_cervix(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     end = F.col("performed.interval.end_utc")
     return store.procedure.where(
-        store.in_sets(F.col("codes"), "HysterectomyNoResidualCervix") & (F.col("status") == "completed") & (end < mp.end_lit())
+        store.in_sets("codes", "HysterectomyNoResidualCervix") & (F.col("status") == "completed") & (end < mp.end_lit())
     ).select("patient_id", F.col("id").alias("procedure_id"), end.alias("performed_end"))
 
 
-def initial_population(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def initial_population(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     """Three-valued: female, aged 23-64 at MP start, with a qualifying visit."""
     pts = store.patient.select("patient_id", "gender", "birth_date")
     pts = common.flag_per_patient(pts, common.qualifying_encounters(store, mp), "has_visit")
-    age = ft.whole_years(F.col("birth_date"), date_lit(mp.start_day))
+    age = ft.whole_years(F.col("birth_date"), mp.first_day())
     ip = (F.col("gender") == "female") & age.between(23, 64) & F.col("has_visit")
     return pts.select("patient_id", ip.alias("initial_population"), ip.alias("denominator"))
 
 
-def exclusion(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def exclusion(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     hits = (
         common.hospice_patients(store, mp)
         .unionByName(absence_of_cervix(store, mp).select("patient_id"))
@@ -113,7 +113,7 @@ def exclusion(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> D
     return common.flag_per_patient(store.patient.select("patient_id"), hits, "denominator_exclusion")
 
 
-def numerator(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def numerator(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     hits = pap_within_3_years(store, mp).select("patient_id").unionByName(
         pap_with_hpv_within_5_years(store, mp).select("patient_id")
     )
@@ -142,18 +142,23 @@ LIST_COLUMNS = (
 )
 
 
-def cervical_screening(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def cervical_flags(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The measure's populations and the sex of every patient."""
+    return (
+        initial_population(store, mp)
+        .join(exclusion(store, mp), "patient_id", "left")
+        .join(numerator(store, mp), "patient_id", "left")
+        .join(common.sde_sex(store).select("patient_id", F.col("sex_code").alias("sde_sex")), "patient_id", "left")
+    )
+
+
+def cervical_screening(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     """All definitions for every patient: flags, sorted id lists and supplemental data.
 
     Patients are left-joined to one small per-patient aggregate per definition; every join is
     keyed by ``patient_id``, so the exchanges line up on one hash partitioning.
     """
-    ip = initial_population(store, mp)
-    out = (
-        ip.join(exclusion(store, mp), "patient_id", "left")
-        .join(numerator(store, mp), "patient_id", "left")
-        .join(common.sde_sex(store).select("patient_id", F.col("sex_code").alias("sde_sex")), "patient_id", "left")
-    )
+    out = cervical_flags(store, mp)
     lists = [
         _id_lists(pap_with_results(store), "observation_id", "pap_with_results"),
         _id_lists(pap_within_3_years(store, mp), "observation_id", "pap_within_3_years"),

@@ -1,8 +1,8 @@
 """Cohorts and supplemental data shared by several measures.
 
 Every function takes a :class:`~carewright.store.ClinicalStore` and, where dates matter, a
-:class:`~carewright.period.MeasurementPeriod`, and returns a DataFrame.  Value-set filters are
-literal-set tests on the coding keys (``arrays_overlap``), a map-side filter with no join.
+:class:`~carewright.period.MeasurementPeriod`, and returns a DataFrame.  Value-set filters
+compare the names of the sets that every resource was tagged with, a map-side filter with no join.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewright.functions import fhirtime as ft
-from carewright.period import DEFAULT_PERIOD, MeasurementPeriod, date_lit
+from carewright.period import DEFAULT_PERIOD, Period, date_lit
 from carewright.store import ClinicalStore
 
 SEX_SYSTEM = "http://hl7.org/fhir/v3/AdministrativeGender"
@@ -46,7 +46,7 @@ def patient_table(store: ClinicalStore) -> DataFrame:
 
 def patient_ages(store: ClinicalStore, as_of: dt.date | None = None) -> DataFrame:
     """Whole calendar years, months and days from birth to ``as_of`` (default MP start)."""
-    day = date_lit(as_of or DEFAULT_PERIOD.start_day)
+    day = date_lit(as_of) if as_of else DEFAULT_PERIOD.first_day()
     b = F.col("birth_date")
     return store.patient.select(
         "patient_id",
@@ -57,10 +57,10 @@ def patient_ages(store: ClinicalStore, as_of: dt.date | None = None) -> DataFram
 
 
 def encounters_in_sets(store: ClinicalStore, *sets: str) -> DataFrame:
-    return store.encounter.where(store.in_sets(F.col("type_codes"), *sets))
+    return store.encounter.where(store.in_sets("type_codes", *sets))
 
 
-def qualifying_encounters(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def qualifying_encounters(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     """Finished outpatient-type visits lying within the period by day."""
     return (
         encounters_in_sets(store, *OUTPATIENT_VISIT_SETS)
@@ -69,7 +69,7 @@ def qualifying_encounters(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_
     )
 
 
-def hospice_patients(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def hospice_patients(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     """Patients with hospice care in the period: discharge, order or performed procedure."""
     discharged = (
         encounters_in_sets(store, "EncounterInpatient")
@@ -82,7 +82,7 @@ def hospice_patients(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIO
     )
     ordered = (
         store.service_request.where(
-            store.in_sets(F.col("codes"), "HospiceCareAmbulatory")
+            store.in_sets("codes", "HospiceCareAmbulatory")
             & (F.col("intent") == "order")
             & mp.days_between(F.col("authored.start_day"))
         )
@@ -90,7 +90,7 @@ def hospice_patients(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIO
     )
     performed = (
         store.procedure.where(
-            store.in_sets(F.col("codes"), "HospiceCareAmbulatory")
+            store.in_sets("codes", "HospiceCareAmbulatory")
             & (F.col("status") == "completed")
             & mp.overlaps(F.col("performed.interval"))
         )
@@ -99,7 +99,7 @@ def hospice_patients(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIO
     return discharged.unionByName(ordered).unionByName(performed)
 
 
-def has_hospice(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def has_hospice(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     return flag_per_patient(store.patient.select("patient_id"), hospice_patients(store, mp), "has_hospice")
 
 
@@ -135,7 +135,7 @@ def sde_ethnicity(store: ClinicalStore) -> DataFrame:
 def sde_payer(store: ClinicalStore) -> DataFrame:
     """Distinct payer type and coverage period per patient; no date filter."""
     return (
-        store.coverage.where(store.in_sets(F.col("codes"), "Payer"))
+        store.coverage.where(store.in_sets("codes", "Payer"))
         .select(
             "patient_id",
             F.get("codes", 0).alias("payer_code"),

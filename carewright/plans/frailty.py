@@ -3,7 +3,7 @@
 Older adults are excluded from several measures when frail and either very old or
 advanced-ill, or when living long-term in a nursing facility.  The diagnosis link between an
 encounter and a condition is a *text suffix* match of the reference against the condition id,
-implemented as an equi join on the reference's suffixes (bounded by the reference length), so
+implemented as an equi join on the reference's endings of each id length that occurs, so
 it stays a hash join however many conditions a patient has.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carewright.functions import fhirtime as ft
 from carewright.operators.intervals import collapse_intervals
-from carewright.period import DEFAULT_PERIOD, MeasurementPeriod, date_lit, shift_years, ts_lit
+from carewright.period import DEFAULT_PERIOD, Period
 from carewright.plans import common
 from carewright.store import ClinicalStore
 
@@ -23,44 +23,41 @@ OUTPATIENT_SETS = ("Outpatient", "Observation", "ED", "NonacuteInpatient")
 LONG_TERM_SETS = ("CareServicesLongTermResidentialFacility", "NursingFacilityVisit")
 
 
-def _suffixes(ref: Column) -> Column:
-    """Every non-empty suffix of a string."""
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(ref), F.lit(1))), lambda i: F.substring(ref, i, 1 << 30))
-
-
-def _advanced_illness_encounters(store: ClinicalStore, sets: tuple[str, ...], mp: MeasurementPeriod) -> DataFrame:
-    lo, hi = ts_lit(mp.years_before_end(2)), mp.end_lit()
+def _advanced_illness_encounters(store: ClinicalStore, sets: tuple[str, ...], mp: Period) -> DataFrame:
+    lo, hi = mp.years_before_end(2), mp.end_lit()
     enc = store.encounter.where(
-        store.in_sets(F.col("type_codes"), *sets) & (F.col("period.start_utc") >= lo) & (F.col("period.start_utc") < hi)
+        store.in_sets("type_codes", *sets) & (F.col("period.start_utc") >= lo) & (F.col("period.start_utc") < hi)
     )
     refs = enc.select(
         "patient_id", F.col("id").alias("encounter_id"), F.explode("diagnosis").alias("d")
     ).where(F.col("d.ref").isNotNull() & (F.length("d.ref") > 0))
-    suffixes = refs.select("patient_id", "encounter_id", F.explode(F.array_distinct(_suffixes(F.col("d.ref")))).alias("cid"))
-    ill = store.condition.where(store.in_sets(F.col("codes"), "AdvancedIllness")).select("patient_id", F.col("id").alias("cid"))
-    return suffixes.join(ill, ["patient_id", "cid"], "left_semi").select("patient_id", "encounter_id").distinct()
+    ill = store.condition.where(store.in_sets("codes", "AdvancedIllness")).select("patient_id", F.col("id").alias("cid"))
+    # A reference can only end with an id of a length that the patient's conditions have.
+    lengths = ill.select("patient_id", F.length("cid").alias("n")).where("n > 0").distinct()
+    endings = refs.join(lengths, "patient_id").where(F.length("d.ref") >= F.col("n")).select("patient_id", "encounter_id", F.expr("right(d.ref, n)").alias("cid"))
+    return endings.join(ill, ["patient_id", "cid"], "left_semi").select("patient_id", "encounter_id").distinct()
 
 
-def outpatient_advanced_illness(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def outpatient_advanced_illness(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     return _advanced_illness_encounters(store, OUTPATIENT_SETS, mp)
 
 
-def inpatient_advanced_illness(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def inpatient_advanced_illness(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     return _advanced_illness_encounters(store, ("AcuteInpatient",), mp)
 
 
-def dementia_medications(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
-    first = date_lit(shift_years(mp.start, -1).date())
-    last = date_lit(mp.end_day)
+def dementia_medications(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
+    first = mp.year_before_first_day()
+    last = mp.last_day()
     h = F.col("handed_over")
     return store.medication_dispense.where(
-        store.in_sets(F.col("codes"), "DementiaMedications")
+        store.in_sets("codes", "DementiaMedications")
         & h["start_day"].between(first, last)
         & h["end_day"].between(first, last)
     ).select("patient_id", F.col("id").alias("dispense_id"), h["start_day"].alias("handed_over_day"))
 
 
-def _point_or_period(choice: Column, mp: MeasurementPeriod) -> Column:
+def _point_or_period(choice: Column, mp: Period) -> Column:
     """dateTime points must lie in the period by day; Periods must overlap it."""
     return F.coalesce(
         F.when(choice["kind"] == "dateTime", mp.contains_days(choice["interval"])).when(
@@ -70,27 +67,27 @@ def _point_or_period(choice: Column, mp: MeasurementPeriod) -> Column:
     )
 
 
-def frailty_sources(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def frailty_sources(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     """``(patient_id, source)`` for each kind of frailty evidence in the period."""
     a = store.device_request.where(
-        store.in_sets(F.col("codes"), "FrailtyDevice") & F.coalesce(mp.contains_days(F.col("authored")), F.lit(False))
+        store.in_sets("codes", "FrailtyDevice") & F.coalesce(mp.contains_days(F.col("authored")), F.lit(False))
     ).select("patient_id", F.lit("a").alias("source"))
     b = store.device_use.where(
-        store.in_sets(F.col("codes"), "FrailtyDevice") & _point_or_period(F.col("timing"), mp)
+        store.in_sets("codes", "FrailtyDevice") & _point_or_period(F.col("timing"), mp)
     ).select("patient_id", F.lit("b").alias("source"))
     c = store.condition.where(
-        store.in_sets(F.col("codes"), "FrailtyDiagnosis") & _point_or_period(F.col("onset"), mp)
+        store.in_sets("codes", "FrailtyDiagnosis") & _point_or_period(F.col("onset"), mp)
     ).select("patient_id", F.lit("c").alias("source"))
     d = store.encounter.where(
-        store.in_sets(F.col("type_codes"), "FrailtyEncounter") & mp.overlaps(F.col("period"))
+        store.in_sets("type_codes", "FrailtyEncounter") & mp.overlaps(F.col("period"))
     ).select("patient_id", F.lit("d").alias("source"))
     e = store.observation.where(
-        store.in_sets(F.col("codes"), "FrailtySymptom") & _point_or_period(F.col("effective"), mp)
+        store.in_sets("codes", "FrailtySymptom") & _point_or_period(F.col("effective"), mp)
     ).select("patient_id", F.lit("e").alias("source"))
     return a.unionByName(b).unionByName(c).unionByName(d).unionByName(e)
 
 
-def has_frailty(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def has_frailty(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     per_patient = frailty_sources(store, mp).groupBy("patient_id").agg(F.array_sort(F.collect_set("source")).alias("sources"))
     return (
         store.patient.select("patient_id")
@@ -103,11 +100,11 @@ def has_frailty(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) ->
     )
 
 
-def long_term_care_periods(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def long_term_care_periods(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     """Distinct long-term-care stays overlapping the period, clipped to it."""
     p = F.col("period")
     return (
-        store.encounter.where(store.in_sets(F.col("type_codes"), *LONG_TERM_SETS) & mp.overlaps(p))
+        store.encounter.where(store.in_sets("type_codes", *LONG_TERM_SETS) & mp.overlaps(p))
         .select(
             "patient_id",
             F.greatest(F.coalesce(p["start_utc"], mp.start_lit()), mp.start_lit()).alias("start"),
@@ -117,7 +114,7 @@ def long_term_care_periods(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT
     )
 
 
-def long_term_care_days(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def long_term_care_days(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     islands = collapse_intervals(long_term_care_periods(store, mp), ["patient_id"], "start", "end")
     whole_days = F.floor(F.timestamp_diff("MILLISECOND", F.col("start"), F.col("end")) / DAY_MS)
     days = islands.groupBy("patient_id").agg(F.sum(whole_days).cast("int").alias("days"))
@@ -128,9 +125,9 @@ def long_term_care_days(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PE
     )
 
 
-def frailty_exclusion(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def frailty_exclusion(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     """The exclusion library for every patient, with three-valued age logic."""
-    pts = store.patient.select("patient_id", ft.whole_years(F.col("birth_date"), date_lit(mp.start_day)).alias("age"))
+    pts = store.patient.select("patient_id", ft.whole_years(F.col("birth_date"), mp.first_day()).alias("age"))
     frail = has_frailty(store, mp).select("patient_id", F.col("has_frailty").alias("frailty"))
     outp = outpatient_advanced_illness(store, mp).groupBy("patient_id").agg(F.count("*").cast("int").alias("outpatient_count"))
     inp = inpatient_advanced_illness(store, mp).select("patient_id")

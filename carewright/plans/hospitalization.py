@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from carewright.operators.intervals import band_join
-from carewright.period import DEFAULT_PERIOD, MeasurementPeriod
+from carewright.period import DEFAULT_PERIOD, Period
 from carewright.store import ClinicalStore
 
 HOUR_MS = 3_600_000
 STAY_SETS = ("EncounterInpatient", "NonElectiveInpatientEncounter")
 
 
-def inpatient_encounters(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def inpatient_encounters(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     """Finished inpatient encounters of at most 120 days ending within the period."""
     length = F.datediff("period.end_day", "period.start_day")
     return (
         store.encounter.where(
-            store.in_sets(F.col("type_codes"), "EncounterInpatient")
+            store.in_sets("type_codes", "EncounterInpatient")
             & (F.col("status") == "finished")
             & F.col("period.start_utc").isNotNull()
             & F.col("period.end_utc").between(mp.start_lit(), mp.end_lit())
@@ -36,7 +36,7 @@ def inpatient_encounters(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_P
 
 
 def stays(store: ClinicalStore) -> DataFrame:
-    return store.encounter.where(store.in_sets(F.col("type_codes"), *STAY_SETS) & F.col("period.start_utc").isNotNull()).select(
+    return store.encounter.where(store.in_sets("type_codes", *STAY_SETS) & F.col("period.start_utc").isNotNull()).select(
         "patient_id",
         F.col("id").alias("encounter_id"),
         F.col("period.start_utc").alias("stay_start"),
@@ -48,7 +48,7 @@ def stays(store: ClinicalStore) -> DataFrame:
 
 
 def _emergency_visits(store: ClinicalStore, finished_only: bool) -> DataFrame:
-    cond = store.in_sets(F.col("type_codes"), "EmergencyDepartmentVisit")
+    cond = store.in_sets("type_codes", "EmergencyDepartmentVisit")
     if finished_only:
         cond = cond & (F.col("status") == "finished")
     return store.encounter.where(cond).select(
@@ -138,7 +138,7 @@ def _latest_before(left: DataFrame, cands: DataFrame, anchor: str, prefix: str)
 
 
 def _typed_encounters(store: ClinicalStore, valueset: str, prefix: str) -> DataFrame:
-    return store.encounter.where(store.in_sets(F.col("type_codes"), valueset)).select(
+    return store.encounter.where(store.in_sets("type_codes", valueset)).select(
         "patient_id",
         F.col("id").alias(f"{prefix}_id"),
         F.col("period.start_utc").alias(f"{prefix}_start"),
@@ -185,7 +185,7 @@ def vte_icu_windows(store: ClinicalStore) -> DataFrame:
         F.when(F.instr("l.ref", "/") > 0, F.substring_index("l.ref", "/", -1)).otherwise(F.col("l.ref")).alias("location_id"),
         F.col("l.period").alias("loc_period"),
     )
-    icu_locations = store.location.where(store.in_sets(F.col("codes"), "IntensiveCareUnit")).select(
+    icu_locations = store.location.where(store.in_sets("codes", "IntensiveCareUnit")).select(
         "patient_id", F.col("id").alias("location_id")
     )
     inside = (

@@ -1,31 +1,26 @@
-"""Population reports, per-run evaluation, and the console-style text rendering."""
+"""Population summaries, and results as text lines."""
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewright.period import DEFAULT_PERIOD, MeasurementPeriod
-from carewright.plans import cervical, frailty, hospitalization, statin
-from carewright.sources.runs import validate_runs
+from carewright.period import DEFAULT_PERIOD, Period
+from carewright.plans import cervical, common, statin
 from carewright.storage import write_once
 from carewright.store import ClinicalStore
 
 
-def _summary(df: DataFrame, measure: str, den: str, with_exceptions: bool) -> DataFrame:
-    stratum = F.coalesce(F.col("sde_sex"), F.lit("unknown"))
+def _summary(df: DataFrame, measure: str, den: str, with_exceptions: bool, by: list[str]) -> DataFrame:
+    """Counts and rate of the rows of a measure, for each value of the columns ``by``."""
     d = F.coalesce(F.col(den), F.lit(False))
     x = d & F.coalesce(F.col("denominator_exclusion"), F.lit(False))
     kept = d & ~x
     n = kept & F.coalesce(F.col("numerator"), F.lit(False))
     e = (kept & ~n & F.coalesce(F.col("denominator_exception"), F.lit(False))) if with_exceptions else F.lit(False)
-    rows = df.select(F.explode(F.array(stratum, F.lit("all"))).alias("stratum"), d.alias("d"), x.alias("x"), n.alias("n"), e.alias("e"))
-    agg = rows.groupBy("stratum").agg(
+    agg = df.select(*by, d.alias("d"), x.alias("x"), n.alias("n"), e.alias("e")).groupBy(*by).agg(
         F.count_if("d").alias("denominator"),
         F.count_if("x").alias("exclusions"),
         F.count_if("n").alias("numerator"),
@@ -34,7 +29,7 @@ def _summary(df: DataFrame, measure: str, den: str, with_exceptions: bool) -> Da
     base = F.col("denominator") - F.col("exclusions") - F.col("exceptions")
     return agg.select(
         F.lit(measure).alias("measure"),
-        "stratum",
+        *by,
         "denominator",
         "exclusions",
         "numerator",
@@ -43,104 +38,41 @@ def _summary(df: DataFrame, measure: str, den: str, with_exceptions: bool) -> Da
     )
 
 
-def measure_summary(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """Counts and performance rate per measure and sex stratum, nesting applied: numerator only
-    among non-excluded denominator members, exceptions only outside the numerator."""
-    cerv = cervical.cervical_screening(store, mp).withColumn("denominator_exception", F.lit(False))
-    return _summary(cerv, "cervical", "initial_population", False).unionByName(
-        _summary(statin.statin_discharge(store, mp), "statin", "denominator", True)
+def _both(cervical_rows: DataFrame, statin_rows: DataFrame, by: list[str]) -> DataFrame:
+    return _summary(cervical_rows, "cervical", "initial_population", False, by).unionByName(
+        _summary(statin_rows, "statin", "denominator", True, by)
     )
 
 
-def _run_counts(store: ClinicalStore, kind: str, mp: MeasurementPeriod) -> DataFrame:
-    if kind == "cervical":
-        # Only the population flags are counted, so the per-patient lists are not built.
-        r = (
-            cervical.initial_population(store, mp)
-            .join(cervical.exclusion(store, mp), "patient_id", "left")
-            .join(cervical.numerator(store, mp), "patient_id", "left")
-        )
-        exc = F.lit(None).cast("bigint")
-    else:
-        r = statin.statin_discharge(store, mp)
-        exc = F.count_if("denominator_exception")
-    return r.agg(
-        F.count_if(F.coalesce("initial_population", F.lit(False))).alias("ip_count"),
-        F.count_if(F.coalesce("denominator", F.lit(False))).alias("denominator_count"),
-        F.count_if("denominator_exclusion").alias("exclusion_count"),
-        F.count_if("numerator").alias("numerator_count"),
-        exc.alias("exception_count"),
-    ).select(
-        F.lit(kind).alias("kind"),
-        F.expr(f"TIMESTAMP_NTZ '{mp.start:%Y-%m-%d %H:%M:%S}.{mp.start.microsecond // 1000:03d}'").alias("mp_start"),
-        F.expr(f"TIMESTAMP_NTZ '{mp.end:%Y-%m-%d %H:%M:%S}.{mp.end.microsecond // 1000:03d}'").alias("mp_end"),
-        "*",
-    )
-
-
-def _of_periods(periods: list[MeasurementPeriod], evaluate: Callable[[MeasurementPeriod], DataFrame]) -> DataFrame:
-    """Rows of ``evaluate`` for every period, with the period's bounds."""
-    parts = [evaluate(mp).select(mp.start_lit().alias("mp_start"), mp.end_lit().alias("mp_end"), "*") for mp in periods]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def frailty_exclusion_runs(store: ClinicalStore, runs: DataFrame, periods: list[MeasurementPeriod]) -> DataFrame:
-    """The exclusion library for every patient and run; ``runs``: ``(run_id, mp_start, mp_end)``."""
-    rows = _of_periods(periods, lambda mp: frailty.frailty_exclusion(store, mp))
-    return rows.join(F.broadcast(runs), ["mp_start", "mp_end"]).select("run_id", *rows.columns[2:])
-
-
-def hospitalization_window_runs(store: ClinicalStore, runs: DataFrame, periods: list[MeasurementPeriod]) -> DataFrame:
-    """Hospitalization, first ICU stay and day windows of the inpatient encounters that end in each run's period."""
-    key = ["patient_id", "encounter_id"]
-    chosen = _of_periods(periods, lambda mp: hospitalization.inpatient_encounters(store, mp).select(key))
-    stays = hospitalization.hospitalization_with_observation(store).select(*key, "hosp_start", "hosp_end", "length_days")
-    windows = hospitalization.vte_icu_windows(store)
-    rows = chosen.join(F.broadcast(runs), ["mp_start", "mp_end"]).select("run_id", *key)
-    return rows.join(stays.join(windows, key), key, "left").select("run_id", *stays.columns, *windows.columns[2:])
+def summary_by_sex(cervical_rows: DataFrame, statin_rows: DataFrame) -> DataFrame:
+    """Counts and performance rate per measure and sex stratum, nesting applied: numerator only
+    among non-excluded denominator members, exceptions only outside the numerator."""
+    strata = F.explode(F.array(F.coalesce("sde_sex", F.lit("unknown")), F.lit("all"))).alias("stratum")
+    return _both(cervical_rows.select("*", strata), statin_rows.select("*", strata), ["stratum"])
 
 
-# Libraries that define no populations: their result is rows, not counts.
-WITHOUT_COUNTS = {"frailty": frailty_exclusion_runs, "hospitalization": hospitalization_window_runs}
+def measure_summary(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
+    return summary_by_sex(cervical.cervical_flags(store, mp), statin.statin_discharge(store, mp))
 
 
-def evaluate_measure_runs(store: ClinicalStore, runs: DataFrame) -> DataFrame:
-    """Evaluate each requested run with its own period; each distinct period is computed once.
+def measure_summary_by_race(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Counts and rate of each measure in every race and ethnicity that a patient states.
 
-    The request list (not patient data) is read on the Spark driver to plan one evaluation per
-    distinct ``(measure, period)``; the current resources are persisted so the evaluations
-    share one parse of the patient files.  The frailty and hospitalization libraries define no
-    populations, so their runs have null counts; the rows they give are written to the shared
-    folder, as ``frailty-runs-...`` and ``hospitalization-runs-...``.
+    A patient with several counts in each, one with none as ``unknown``.
     """
-    checked = validate_runs(runs)
-    plans = checked.where(F.col("status") == "pending").select("kind", "mp_start", "mp_end").distinct().collect()
-    counts = None
-    if plans:
-        store.current.persist(StorageLevel.MEMORY_AND_DISK)
-    for kind, evaluate in WITHOUT_COUNTS.items():
-        periods = [MeasurementPeriod(p["mp_start"], p["mp_end"]) for p in plans if p["kind"] == kind]
-        if periods:
-            wanted = checked.where((F.col("status") == "pending") & (F.col("kind") == kind)).select("run_id", "mp_start", "mp_end")
-            write_once(evaluate(store, wanted, periods), f"{kind}-runs")
-    counted = [p for p in plans if p["kind"] not in WITHOUT_COUNTS]
-    for p in sorted(counted, key=lambda r: (r["kind"], r["mp_start"], r["mp_end"])):
-        # Each period is evaluated on its own: one plan for all would fill the driver's memory.
-        part = write_once(_run_counts(store, p["kind"], MeasurementPeriod(p["mp_start"], p["mp_end"])), "run-counts")
-        counts = part if counts is None else counts.unionByName(part)
-    status = F.when(F.col("status") == "pending", F.lit("done")).otherwise(F.col("status"))
-    if counts is None:
-        out = checked.select("run_id", status.alias("status"))
-        for c in ("ip_count", "denominator_count", "exclusion_count", "numerator_count", "exception_count"):
-            out = out.withColumn(c, F.lit(None).cast("bigint"))
-        return out
-    done = F.col("status") == "pending"
-    joined = checked.join(F.broadcast(counts), ["kind", "mp_start", "mp_end"], "left")
-    return joined.select(
-        "run_id",
-        status.alias("status"),
-        *[F.when(done, F.col(c)).cast("bigint").alias(c) for c in ("ip_count", "denominator_count", "exclusion_count", "numerator_count", "exception_count")],
+    code = F.concat(F.coalesce("system", F.lit("")), F.lit("|"), F.coalesce("code", F.lit(""))).alias("stratum")
+    stated = common.sde_race(store).select("patient_id", F.lit("race").alias("dimension"), code).unionByName(
+        common.sde_ethnicity(store).select("patient_id", F.lit("ethnicity").alias("dimension"), code)
+    )
+    both = F.explode(F.array(F.lit("race"), F.lit("ethnicity"))).alias("dimension")
+    strata = write_once(
+        store.patient.select("patient_id", both)
+        .join(stated.distinct(), ["patient_id", "dimension"], "left")
+        .select("patient_id", "dimension", F.coalesce("stratum", F.lit("unknown")).alias("stratum")),
+        "strata",
     )
+    rows = [cervical.cervical_flags(store, mp), statin.statin_discharge(store, mp)]
+    return _both(*[r.join(strata, "patient_id") for r in rows], ["dimension", "stratum"])
 
 
 # Definition names of the cervical screening library, in library order, with their columns.
@@ -162,16 +94,16 @@ RESULT_LINES = (
 )
 
 
-def render_measure_results(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT_PERIOD) -> DataFrame:
+def render_measure_results(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     """``Name: value`` lines per patient: booleans as true/false, null as null, lists in
     brackets in id order, resources as their JSON."""
-    res = cervical.cervical_screening(store, mp)
-    resource_cols = [(col, rtype) for _, col, how in RESULT_LINES for rtype in [how] if how not in ("codes", "scalar")]
-    # Resolve listed resource ids to their JSON text with one exploded join keyed by patient.
-    listed = None
-    for col, rtype in resource_cols:
-        part = res.select("patient_id", F.lit(col).alias("list"), F.lit(rtype).alias("resource_type"), F.posexplode(col).alias("i", "resource_id"))
-        listed = part if listed is None else listed.unionByName(part)
+    res = write_once(cervical.cervical_screening(store, mp), "cervical-screening")
+    resource_cols = [(col, how) for _, col, how in RESULT_LINES if how not in ("codes", "scalar")]
+    # The ids of all lists find their resources in one join keyed by patient.
+    listed = reduce(
+        DataFrame.unionByName,
+        [res.select("patient_id", F.lit(col).alias("list"), F.lit(rtype).alias("resource_type"), F.posexplode(col).alias("i", "resource_id")) for col, rtype in resource_cols],
+    )
     texts = store.current.select("patient_id", "resource_type", "resource_id", "json")
     rendered = (
         listed.join(texts, ["patient_id", "resource_type", "resource_id"], "left")
@@ -198,5 +130,5 @@ def render_measure_results(store: ClinicalStore, mp: MeasurementPeriod = DEFAULT
 
 
 def write_text_results(rendered: DataFrame, path: str) -> None:
-    """Write rendered results as text files, one block per patient (never through the Spark driver)."""
-    rendered.select("text").write.mode("overwrite").text(path)
+    """Write rendered results as text files to a new folder, one block per patient."""
+    rendered.select("text").write.text(path)

@@ -7,6 +7,8 @@ Reference joins are equi joins on ``(patient_id, id)``; ids are only unique with
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,6 @@ from carewright.operators.intervals import collapse_intervals
 from carewright.plans import common
 from carewright.store import ClinicalStore
 
-# Terminology tables up to this many codes are broadcast; larger ones take a shuffle join.
-MAX_BROADCAST_CODES = 2_000_000
-
 CODED_ELEMENT = {
     "Encounter": "type_codes",
     "Observation": "codes",
@@ -139,21 +138,14 @@ def resource_times(store: ClinicalStore) -> DataFrame:
 
 
 def valueset_membership(store: ClinicalStore) -> DataFrame:
-    """Every current resource tagged with each value set one of its codings falls in.
-
-    The terminology is broadcast (bounded by the value-set files); the distinct is keyed by the
-    resource, which is how the merged resources are already partitioned.
-    """
-    terms = store.terminology.select(F.concat("system", F.lit("|"), "code").alias("key"), F.col("name").alias("valueset")).distinct()
-    if store.terminology.count() <= MAX_BROADCAST_CODES:
-        terms = F.broadcast(terms)
-    coded = None
-    for rtype, col in CODED_ELEMENT.items():
-        part = _store_table(store, rtype).select(
-            "patient_id", F.lit(rtype).alias("resource_type"), F.col("id").alias("resource_id"), F.explode(col).alias("key")
+    """Every current resource tagged with each value set one of its codings falls in."""
+    parts = [
+        _store_table(store, rtype).select(
+            "patient_id", F.lit(rtype).alias("resource_type"), F.col("id").alias("resource_id"), F.explode(f"{column}_sets").alias("valueset")
         )
-        coded = part if coded is None else coded.unionByName(part)
-    return coded.join(terms, "key").select("patient_id", "resource_type", "resource_id", "valueset").distinct()
+        for rtype, column in CODED_ELEMENT.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def condition_prevalence(store: ClinicalStore) -> DataFrame:
@@ -205,14 +197,22 @@ def encounter_diagnoses(store: ClinicalStore) -> DataFrame:
     )
 
 
+def _first_rank() -> Column:
+    return F.filter("diagnosis", lambda d: F.coalesce(d["rank"] == 1, F.lit(False)))
+
+
+def principal_target() -> Column:
+    """Id of the condition that an encounter's only rank-1 diagnosis refers to."""
+    return F.when(F.size(_first_rank()) == 1, _last_segment(F.get(_first_rank(), 0)["ref"]))
+
+
 def principal_diagnosis(store: ClinicalStore) -> DataFrame:
     """Each encounter's single rank-1 diagnosis resolved to its condition and codes."""
-    rank1 = F.filter("diagnosis", lambda d: F.coalesce(d["rank"] == 1, F.lit(False)))
     enc = store.encounter.select(
         "patient_id",
         F.col("id").alias("encounter_id"),
-        F.size(rank1).cast("int").alias("rank1_count"),
-        F.when(F.size(rank1) == 1, _last_segment(F.get(rank1, 0)["ref"])).alias("target"),
+        F.size(_first_rank()).cast("int").alias("rank1_count"),
+        principal_target().alias("target"),
     )
     conds = store.condition.select("patient_id", F.col("id").alias("target"), F.col("id").alias("condition_id"), "codes")
     return enc.join(conds, ["patient_id", "target"], "left").select(

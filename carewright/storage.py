@@ -23,6 +23,13 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, whatever the storage."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A path for this run alone, below the shared folder; nothing exists there yet."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -16,12 +16,14 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carewright.operators import resources as R
+from carewright.operators.terminology import code_keys, with_sets
 from carewright.sources.bundles import (
     kept_leaves,
     parse_bundles,
@@ -29,16 +31,27 @@ from carewright.sources.bundles import (
     with_ownership,
 )
 from carewright.sources.valuesets import load_valuesets, read_valueset_files
-from carewright.storage import shared_folder
-
-# Code lists per value-set input (keyed by the files' signature), shared by jobs in a process.
-_CODE_CACHE: dict[str, dict[str, list[str]]] = {}
-
-# Separator of the packed code lists (ASCII unit separator; never inside a code).
-_SEP = "\x1f"
-
-# Literal code lists above this size are matched with a broadcast join instead.
-MAX_LITERAL_CODES = 20_000
+from carewright.storage import hadoop_path, shared_folder
+
+# Columns of each typed table that hold coding keys, and so get the names of their value sets.
+TYPED_TABLES = {
+    "patient": [],
+    "encounter": ["type_codes", "discharge_codes"],
+    "observation": ["codes"],
+    "condition": ["codes"],
+    "procedure": ["codes"],
+    "service_request": ["codes"],
+    "medication_request": ["codes", "reason_code"],
+    "medication_dispense": ["codes"],
+    "medication": ["codes"],
+    "allergy": ["codes"],
+    "coverage": ["codes"],
+    "device_request": ["codes"],
+    "device": ["codes"],
+    "device_use": ["codes"],
+    "location": ["codes"],
+    "provenance": [],
+}
 
 
 def merge_versions(leaves: DataFrame) -> DataFrame:
@@ -55,15 +68,9 @@ def merge_versions(leaves: DataFrame) -> DataFrame:
     )
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def path_signature(spark: SparkSession, path: str) -> str:
     """Digest of a path's files (names, sizes, modification times) to key derived tables."""
-    p, fs = _hadoop_fs(spark, path)
+    p, fs = hadoop_path(spark, path)
     parts = []
     it = fs.listFiles(p, True)
     while it.hasNext():
@@ -76,7 +83,7 @@ def _code_version() -> str:
     """Digest of the modules that shape the derived tables, so a changed parser never reads
     tables written by an older one."""
     here = os.path.dirname(os.path.abspath(__file__))
-    files = ["store.py", "schemas.py", "operators/resources.py", "sources/bundles.py", "functions/fhirtime.py"]
+    files = ["store.py", "schemas.py", "operators/resources.py", "operators/terminology.py", "sources/bundles.py", "sources/valuesets.py", "functions/fhirtime.py"]
     h = hashlib.sha256()
     for f in files:
         with open(os.path.join(here, f), "rb") as fh:
@@ -88,12 +95,12 @@ CODE_VERSION = _code_version()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_fs(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_fs(spark, path + "/_SUCCESS")
+    p, fs = hadoop_path(spark, path + "/_SUCCESS")
     return bool(fs.exists(p))
 
 
@@ -128,9 +135,7 @@ class ClinicalStore:
         self.bundles = spread_input(spark, bundles) if bundles is not None else None
         self._kept = kept
         self.valueset_files = valueset_files
-        self._codes: dict[str, list[str]] | None = None
-        self.codes_key: str | None = None
-        self._code_arrays: dict[tuple[str, ...], Column | None] = {}
+        self.codes_key = "given"
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "ClinicalStore":
@@ -187,130 +192,99 @@ class ClinicalStore:
             if partition_by:
                 writer = writer.partitionBy(partition_by)
             writer.parquet(aside)
-            source, fs = _hadoop_fs(self.spark, aside)
-            if _committed(self.spark, path) or not fs.rename(source, _hadoop_fs(self.spark, path)[0]):
+            source, fs = hadoop_path(self.spark, aside)
+            if _committed(self.spark, path) or not fs.rename(source, hadoop_path(self.spark, path)[0]):
                 path = aside  # another job was faster
         return self.spark.read.parquet(path)
 
     # ---- typed tables ----------------------------------------------------------------------
+    def _typed(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A typed table with the value sets of its codes, written once for each terminology."""
+        columns = TYPED_TABLES[name]
+        if not columns or self.valueset_files is None:
+            return self._materialized(name, build)
+        return self._materialized(f"{name}-{self.codes_key}", lambda: with_sets(build(), self.code_keys, columns))
+
     @cached_property
     def patient(self) -> DataFrame:
-        return self._materialized("patient", lambda: R.patients(self.current))
+        return self._typed("patient", lambda: R.patients(self.current))
 
     @cached_property
     def encounter(self) -> DataFrame:
-        return self._materialized("encounter", lambda: R.encounters(self.current))
+        return self._typed("encounter", lambda: R.encounters(self.current))
 
     @cached_property
     def observation(self) -> DataFrame:
-        return self._materialized("observation", lambda: R.observations(self.current))
+        return self._typed("observation", lambda: R.observations(self.current))
 
     @cached_property
     def condition(self) -> DataFrame:
-        return self._materialized("condition", lambda: R.conditions(self.current, self.patient))
+        return self._typed("condition", lambda: R.conditions(self.current, self.patient))
 
     @cached_property
     def procedure(self) -> DataFrame:
-        return self._materialized("procedure", lambda: R.procedures(self.current, self.patient))
+        return self._typed("procedure", lambda: R.procedures(self.current, self.patient))
 
     @cached_property
     def service_request(self) -> DataFrame:
-        return self._materialized("service_request", lambda: R.service_requests(self.current))
+        return self._typed("service_request", lambda: R.service_requests(self.current))
 
     @cached_property
     def medication_request(self) -> DataFrame:
-        return self._materialized("medication_request", lambda: R.medication_requests(self.current))
+        return self._typed("medication_request", lambda: R.medication_requests(self.current))
 
     @cached_property
     def medication_dispense(self) -> DataFrame:
-        return self._materialized("medication_dispense", lambda: R.medication_dispenses(self.current))
+        return self._typed("medication_dispense", lambda: R.medication_dispenses(self.current))
 
     @cached_property
     def medication(self) -> DataFrame:
-        return self._materialized("medication", lambda: R.medications(self.current))
+        return self._typed("medication", lambda: R.medications(self.current))
 
     @cached_property
     def allergy(self) -> DataFrame:
-        return self._materialized("allergy", lambda: R.allergies(self.current, self.patient))
+        return self._typed("allergy", lambda: R.allergies(self.current, self.patient))
 
     @cached_property
     def coverage(self) -> DataFrame:
-        return self._materialized("coverage", lambda: R.coverages(self.current))
+        return self._typed("coverage", lambda: R.coverages(self.current))
 
     @cached_property
     def device_request(self) -> DataFrame:
-        return self._materialized("device_request", lambda: R.device_requests(self.current))
+        return self._typed("device_request", lambda: R.device_requests(self.current))
 
     @cached_property
     def device(self) -> DataFrame:
-        return self._materialized("device", lambda: R.devices(self.current))
+        return self._typed("device", lambda: R.devices(self.current))
 
     @cached_property
     def device_use(self) -> DataFrame:
-        return self._materialized("device_use", lambda: R.device_use_statements(self.current, self.device))
+        return self._typed("device_use", lambda: R.device_use_statements(self.current, self.device))
 
     @cached_property
     def location(self) -> DataFrame:
-        return self._materialized("location", lambda: R.locations(self.current))
+        return self._typed("location", lambda: R.locations(self.current))
 
     @cached_property
     def provenance(self) -> DataFrame:
-        return self._materialized("provenance", lambda: R.provenances(self.current))
+        return self._typed("provenance", lambda: R.provenances(self.current))
 
     # ---- terminology ---------------------------------------------------------------------
     @cached_property
     def terminology(self) -> DataFrame:
         if self.valueset_files is None:
             raise ValueError("no value-set files were given")
-        return load_valuesets(self.valueset_files)
+        return self._materialized(f"terminology-{self.codes_key}", lambda: load_valuesets(self.valueset_files))
+
+    @cached_property
+    def code_keys(self) -> DataFrame:
+        return code_keys(self.terminology)
 
-    def codes(self, *names: str) -> list[str]:
-        """Sorted ``'system|code'`` keys of the named value sets (union).
+    def in_sets(self, column: str, *names: str) -> Column:
+        """True when any coding of the column is in one of the named value sets (never null).
 
-        The terminology is bounded by the shipped value-set files, not by patient data, so it is
-        read once per store and kept as literal lists; its size is checked first.
+        A set that no file holds matches nothing.
         """
-        if self._codes is None and self.codes_key in _CODE_CACHE:
-            self._codes = _CODE_CACHE[self.codes_key]
-        if self._codes is None:
-            n = self.terminology.count()
-            if n > MAX_LITERAL_CODES:
-                raise ValueError(f"terminology has {n} codes; use member_join for large sets")
-            rows = self.terminology.select("name", F.concat("system", F.lit("|"), "code").alias("k")).collect()
-            out: dict[str, set[str]] = {}
-            for row in rows:
-                out.setdefault(row["name"], set()).add(row["k"])
-            self._codes = {k: sorted(v) for k, v in out.items()}
-            if self.codes_key:
-                _CODE_CACHE[self.codes_key] = self._codes
-        keys: set[str] = set()
-        for name in names:
-            # A set absent from the shipped files matches nothing.
-            keys.update(self._codes.get(name, ()))
-        return sorted(keys)
-
-    def known_sets(self) -> set[str]:
-        self.codes()
-        assert self._codes is not None
-        return set(self._codes)
-
-    def code_array(self, *names: str) -> Column:
-        """The named sets' keys as one constant array (built in a single expression, which
-        Catalyst folds to a literal)."""
-        key = tuple(sorted(set(names)))
-        if key not in self._code_arrays:
-            members = self.codes(*key)
-            joined = _SEP.join(members)
-            self._code_arrays[key] = F.split(F.lit(joined), _SEP) if members else None
-        return self._code_arrays[key]
-
-    def in_sets(self, keys: Column, *names: str) -> Column:
-        """True when any of the ``'system|code'`` keys is in one of the named sets (never null)."""
-        members = self.code_array(*names)
-        if members is None:
-            return F.lit(False)
-        return F.coalesce(F.arrays_overlap(keys, members), F.lit(False))
-
-    def any_concept_in_sets(self, concepts: Column, *names: str) -> Column:
-        """For an array of per-concept key arrays: any concept with a coding in the sets."""
-        return F.coalesce(F.exists(concepts, lambda c: self.in_sets(c, *names)), F.lit(False))
+        if self.valueset_files is None:
+            raise ValueError("no value-set files were given")
+        return F.arrays_overlap(F.col(f"{column}_sets"), F.array(*map(F.lit, names)))

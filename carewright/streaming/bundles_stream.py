@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carewright.plans import cervical, ingest
 from carewright.sources.bundles import kept_leaves, parse_bundles, with_ownership
-from carewright.storage import shared_folder
+from carewright.storage import hadoop_path, shared_folder
 from carewright.store import ClinicalStore, merge_versions
 
 LANDING_SCHEMA = "bundle_id string, received_at timestamp_ntz, json string"
@@ -76,9 +76,7 @@ class BundleStream:
         reader = self.spark.readStream.schema(LANDING_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        from carewright.store import _hadoop_fs
-
-        path, fs = _hadoop_fs(self.spark, self.landing_path)
+        path, fs = hadoop_path(self.spark, self.landing_path)
         if fs.isFile(path):
             # A single landing file: watch its folder, restricted to that file name.
             reader = reader.option("pathGlobFilter", os.path.basename(self.landing_path))
