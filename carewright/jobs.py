@@ -11,9 +11,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carewright.plans import cervical, common, frailty, hospitalization, ingest, reporting, runs, statin, tables
+from carewright.operators import elements
+from carewright.plans import cervical, common, followup, frailty, hospitalization, ingest, reporting, runs, statin, tables
 from carewright.sources.runs import read_measure_runs, validate_runs
-from carewright.sources.valuesets import load_valuesets, read_valueset_files
+from carewright.sources.valuesets import load_valuesets, read_valueset_files, valueset_file_audit
 from carewright.storage import write_once
 from carewright.store import ClinicalStore
 from carewright.streaming.bundles_stream import run_bundle_stream_ingest, run_cervical_screening_stream, stream_root
@@ -56,6 +57,22 @@ def valueset_membership(spark: SparkSession, folder: str) -> DataFrame:
     return tables.valueset_membership(_store(spark, folder))
 
 
+def unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.unmapped_codes(_store(spark, folder))
+
+
+def valueset_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return valueset_file_audit(read_valueset_files(spark, os.path.join(folder, "valueset_files.parquet")))
+
+
+def resource_extensions(spark: SparkSession, folder: str) -> DataFrame:
+    return elements.resource_extensions(_store(spark, folder).current)
+
+
+def unresolved_references(spark: SparkSession, folder: str) -> DataFrame:
+    return elements.unresolved_references(_store(spark, folder).current)
+
+
 def resource_times(spark: SparkSession, folder: str) -> DataFrame:
     return tables.resource_times(_store(spark, folder))
 
@@ -305,6 +322,22 @@ def measure_run_results(spark: SparkSession, folder: str) -> DataFrame:
     return runs.measure_run_results(_store(spark, folder), _requested(spark, folder))
 
 
+def publish_measure_results(spark: SparkSession, folder: str) -> DataFrame:
+    return reporting.publish_measure_results(_store(spark, folder))
+
+
+def measure_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return followup.measure_reports(_store(spark, folder))
+
+
+def cervical_care_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return followup.cervical_care_gaps(_store(spark, folder))
+
+
+def screening_near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    return followup.screening_near_misses(_store(spark, folder))
+
+
 def measure_summary_by_race(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.measure_summary_by_race(_store(spark, folder))
 

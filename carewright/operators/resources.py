@@ -28,6 +28,34 @@ def concepts_keys(concepts: Column) -> Column:
     return F.flatten(F.transform(F.coalesce(concepts, F.array()), coding_keys))
 
 
+# The element that tells what a resource is about; device uses have that of their device.
+CODE_ELEMENT = {
+    "Encounter": "type",
+    "Observation": "code",
+    "Condition": "code",
+    "Procedure": "code",
+    "ServiceRequest": "code",
+    "MedicationRequest": "medicationCodeableConcept",
+    "MedicationDispense": "medicationCodeableConcept",
+    "Medication": "code",
+    "AllergyIntolerance": "code",
+    "Coverage": "type",
+    "DeviceRequest": "codeCodeableConcept",
+    "Location": "type",
+}
+
+
+def codings(current: DataFrame, resource_type: str, element: str) -> DataFrame:
+    """``(patient_id, resource_type, resource_id, system, code)`` for every coding with a code, as given."""
+    parsed = parse_type(current, resource_type)
+    concept = F.col("r")[element]
+    several = "array" == parsed.schema["r"].dataType[element].dataType.typeName()
+    all_ = F.flatten(F.transform(concept, lambda c: F.coalesce(c["coding"], F.array()))) if several else concept["coding"]
+    return parsed.select("patient_id", F.lit(resource_type).alias("resource_type"), F.col("id").alias("resource_id"), F.explode(all_).alias("c")).select(
+        "patient_id", "resource_type", "resource_id", "c.system", "c.code"
+    ).where("code is not null")
+
+
 def parse_type(current: DataFrame, resource_type: str) -> DataFrame:
     """``(patient_id, id, bundle_id, received_at, r)`` with ``r`` the parsed resource struct."""
     schema = RESOURCE_SCHEMAS[resource_type]

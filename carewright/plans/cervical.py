@@ -62,9 +62,9 @@ def pap_within_5_years(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> Dat
     )
 
 
-def pap_with_hpv_within_5_years(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Five-year Paps with an HPV test starting within 24 hours either side (a band join on
-    the patient and day bucket)."""
+def cotests(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Pairs of a five-year Pap and an HPV test starting within 24 hours either side (a band
+    join on the patient and day bucket)."""
     paps = pap_within_5_years(store, mp).select(
         "patient_id",
         "observation_id",
@@ -74,8 +74,11 @@ def pap_with_hpv_within_5_years(store: ClinicalStore, mp: Period = DEFAULT_PERIO
     hpv = _lab_results(store, "HPVTest").select(
         "patient_id", F.col("id").alias("hpv_id"), F.col("effective.interval.start_utc").alias("hpv_start")
     )
-    pairs = band_join(paps, hpv, ["patient_id"], "lo", "hi", "hpv_start", DAY_MS)
-    return pairs.groupBy("patient_id", "observation_id").agg(F.count("*").cast("int").alias("hpv_count"))
+    return band_join(paps, hpv, ["patient_id"], "lo", "hi", "hpv_start", DAY_MS)
+
+
+def pap_with_hpv_within_5_years(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
+    return cotests(store, mp).groupBy("patient_id", "observation_id").agg(F.count("*").cast("int").alias("hpv_count"))
 
 
 def absence_of_cervix(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:

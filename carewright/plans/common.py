@@ -8,6 +8,7 @@ compare the names of the sets that every resource was tagged with, a map-side fi
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,43 +61,34 @@ def encounters_in_sets(store: ClinicalStore, *sets: str) -> DataFrame:
     return store.encounter.where(store.in_sets("type_codes", *sets))
 
 
-def qualifying_encounters(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
+def qualifying_visits(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     """Finished outpatient-type visits lying within the period by day."""
-    return (
-        encounters_in_sets(store, *OUTPATIENT_VISIT_SETS)
-        .where((F.col("status") == "finished") & mp.contains_days(F.col("period")))
-        .select("patient_id", F.col("id").alias("encounter_id"))
-    )
+    return encounters_in_sets(store, *OUTPATIENT_VISIT_SETS).where((F.col("status") == "finished") & mp.contains_days(F.col("period")))
 
 
-def hospice_patients(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Patients with hospice care in the period: discharge, order or performed procedure."""
-    discharged = (
-        encounters_in_sets(store, "EncounterInpatient")
-        .where(
-            (F.col("status") == "finished")
-            & F.get("discharge_codes", 0).isin(*HOSPICE_DISPOSITIONS)
-            & mp.days_between(F.col("period.end_day"))
-        )
-        .select("patient_id")
+def qualifying_encounters(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
+    return qualifying_visits(store, mp).select("patient_id", F.col("id").alias("encounter_id"))
+
+
+def hospice_care(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Resources that show hospice care in the period: discharge, order or performed procedure."""
+    discharged = encounters_in_sets(store, "EncounterInpatient").where(
+        (F.col("status") == "finished")
+        & F.get("discharge_codes", 0).isin(*HOSPICE_DISPOSITIONS)
+        & mp.days_between(F.col("period.end_day"))
     )
-    ordered = (
-        store.service_request.where(
-            store.in_sets("codes", "HospiceCareAmbulatory")
-            & (F.col("intent") == "order")
-            & mp.days_between(F.col("authored.start_day"))
-        )
-        .select("patient_id")
+    ordered = store.service_request.where(
+        store.in_sets("codes", "HospiceCareAmbulatory") & (F.col("intent") == "order") & mp.days_between(F.col("authored.start_day"))
     )
-    performed = (
-        store.procedure.where(
-            store.in_sets("codes", "HospiceCareAmbulatory")
-            & (F.col("status") == "completed")
-            & mp.overlaps(F.col("performed.interval"))
-        )
-        .select("patient_id")
+    performed = store.procedure.where(
+        store.in_sets("codes", "HospiceCareAmbulatory") & (F.col("status") == "completed") & mp.overlaps(F.col("performed.interval"))
     )
-    return discharged.unionByName(ordered).unionByName(performed)
+    found = {"Encounter": discharged, "ServiceRequest": ordered, "Procedure": performed}
+    return reduce(DataFrame.unionByName, [df.select("patient_id", F.lit(t).alias("resource_type"), F.col("id").alias("resource_id")) for t, df in found.items()])
+
+
+def hospice_patients(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
+    return hospice_care(store, mp).select("patient_id")
 
 
 def has_hospice(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:

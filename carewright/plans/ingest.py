@@ -34,7 +34,7 @@ def bundle_owners(store: ClinicalStore) -> DataFrame:
     )
 
 
-def bundle_rejects(store: ClinicalStore) -> DataFrame:
+def rejects(files: DataFrame) -> DataFrame:
     """Files that cannot be evaluated (bad JSON, no Patient) or need review (several Patients)."""
     reason = (
         F.when(~F.col("valid"), F.lit("bad_json"))
@@ -42,11 +42,11 @@ def bundle_rejects(store: ClinicalStore) -> DataFrame:
         .when(F.col("patient_count") > 1, F.lit("several_patients"))
     )
     count = F.when(F.col("valid") & (F.col("patient_resources") > 0), F.col("patient_count")).otherwise(F.lit(0))
-    return (
-        store.files.select("bundle_id", reason.alias("reason"), count.cast("int").alias("patient_count"))
-        .where(F.col("reason").isNotNull())
-        .dropDuplicates(["bundle_id"])
-    )
+    return files.select("bundle_id", reason.alias("reason"), count.cast("int").alias("patient_count")).where(F.col("reason").isNotNull())
+
+
+def bundle_rejects(store: ClinicalStore) -> DataFrame:
+    return rejects(store.files).dropDuplicates(["bundle_id"])
 
 
 def flatten_resources(store: ClinicalStore) -> DataFrame:

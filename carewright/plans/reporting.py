@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewright.period import DEFAULT_PERIOD, Period
-from carewright.plans import cervical, common, statin
+from carewright.plans import cervical, common, frailty, hospitalization, statin
+from carewright.results import ResultTables
 from carewright.storage import write_once
 from carewright.store import ClinicalStore
 
@@ -75,6 +76,23 @@ def measure_summary_by_race(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -
     return _both(*[r.join(strata, "patient_id") for r in rows], ["dimension", "stratum"])
 
 
+def publish_measure_results(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Evaluate all measures and replace their result tables together; returns the rows of each.
+
+    Later jobs open them by name: ``ResultTables(spark, "measures").table("cervical_screening")``.
+    """
+    results = ResultTables(store.spark, "measures")
+    with results.replaced() as new:
+        screened = new.write("cervical_screening", cervical.cervical_screening(store, mp))
+        treated = new.write("statin_discharge", statin.statin_discharge(store, mp))
+        new.write("frailty_exclusion", frailty.frailty_exclusion(store, mp))
+        new.write("vte_icu_windows", hospitalization.vte_icu_windows(store))
+        new.write("measure_summary", summary_by_sex(screened, treated))
+    names = ("cervical_screening", "statin_discharge", "frailty_exclusion", "vte_icu_windows", "measure_summary")
+    counts = [results.table(name).agg(F.lit(name).alias("result_name"), F.count("*").alias("row_count")) for name in names]
+    return reduce(DataFrame.unionByName, counts)
+
+
 # Definition names of the cervical screening library, in library order, with their columns.
 RESULT_LINES = (
     ("SDE Ethnicity", "sde_ethnicity", "codes"),
@@ -95,9 +113,12 @@ RESULT_LINES = (
 
 
 def render_measure_results(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
-    """``Name: value`` lines per patient: booleans as true/false, null as null, lists in
-    brackets in id order, resources as their JSON."""
-    res = write_once(cervical.cervical_screening(store, mp), "cervical-screening")
+    return render_results(store, write_once(cervical.cervical_screening(store, mp), "cervical-screening"))
+
+
+def render_results(store: ClinicalStore, res: DataFrame) -> DataFrame:
+    """``Name: value`` lines for each row of ``cervical_screening``: booleans as true/false, null as null,
+    lists in brackets in id order, resources as their JSON."""
     resource_cols = [(col, how) for _, col, how in RESULT_LINES if how not in ("codes", "scalar")]
     # The ids of all lists find their resources in one join keyed by patient.
     listed = reduce(

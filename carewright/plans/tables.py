@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carewright.functions import fhirtime as ft
+from carewright.operators import resources as R
 from carewright.operators.intervals import collapse_intervals
 from carewright.plans import common
 from carewright.store import ClinicalStore
@@ -148,6 +149,29 @@ def valueset_membership(store: ClinicalStore) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def unmapped_codes(store: ClinicalStore) -> DataFrame:
+    """Codes in the data that no value set lists, how much data has them, and sets that list them for another system."""
+    given = reduce(DataFrame.unionByName, [R.codings(store.current, *element) for element in R.CODE_ELEMENT.items()])
+    devices = R.codings(store.current, "Device", "type").select("patient_id", F.col("resource_id").alias("device_id"), "system", "code")
+    uses = store.device_use.select("patient_id", F.lit("DeviceUseStatement").alias("resource_type"), F.col("id").alias("resource_id"), "device_id")
+    given = given.unionByName(uses.join(devices, ["patient_id", "device_id"]).drop("device_id")).distinct()
+
+    listed = store.terminology.where("system is not null").select("system", "code", F.lit(True).alias("listed")).distinct()
+    known = F.coalesce("listed", F.lit(False))
+    resource = Window.partitionBy("patient_id", "resource_type", "resource_id")
+    marked = given.join(listed, ["system", "code"], "left").withColumn("matched", F.max(known).over(resource))
+    counts = marked.where(~known).groupBy("resource_type", "system", "code").agg(
+        F.count("*").alias("resource_count"), F.count_distinct("patient_id").alias("patient_count"), F.count_if(~F.col("matched")).alias("unmatched_count")
+    )
+    sets = store.terminology.groupBy("code").agg(F.collect_set(F.struct("system", "name")).alias("sets"))
+    elsewhere = F.filter("sets", lambda s: ~s["system"].eqNullSafe(F.col("system")))
+    names = F.array_sort(F.array_distinct(F.transform(elsewhere, lambda s: s["name"])))
+    return counts.join(sets, "code", "left").select(
+        "resource_type", "system", "code", "resource_count", "patient_count", "unmatched_count",
+        F.coalesce(names, F.array().cast("array<string>")).alias("other_system_sets"),
+    )
+
+
 def condition_prevalence(store: ClinicalStore) -> DataFrame:
     c = store.condition
     error = F.coalesce(F.col("onset.kind") == "string", F.lit(False))

@@ -44,7 +44,7 @@ def _no_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
-def _load(text: str | None):
+def load_json(text: str | None):
     """The parsed file, and whether it is valid JSON: one value, with nothing behind it."""
     try:
         return json.loads(text or "", parse_float=lambda x: _DECIMAL + x, parse_constant=_no_constant), True
@@ -57,7 +57,7 @@ def _unicode(text: str) -> str:
     return text if text.isascii() else text.encode("utf-8", "replace").decode("utf-8")
 
 
-def _text(value) -> str | None:
+def as_text(value) -> str | None:
     """A value as text: strings as they are, anything else as JSON."""
     if value is None:
         return None
@@ -70,13 +70,13 @@ def _text(value) -> str | None:
 def _leaf(pos: tuple[int, ...], node, text: str | None = None) -> dict:
     fields = node if isinstance(node, dict) else {}
     patients = [fields.get(name) for name in ("subject", "patient", "beneficiary")]
-    references = [_text(p.get("reference")) for p in patients if isinstance(p, dict)]
+    references = [as_text(p.get("reference")) for p in patients if isinstance(p, dict)]
     return {
         "pos": pos,
-        "resource_type": _text(fields.get("resourceType")),
-        "resource_id": _text(fields.get("id")),
+        "resource_type": as_text(fields.get("resourceType")),
+        "resource_id": as_text(fields.get("id")),
         "subject_refs": [r for r in references if r is not None],
-        "json": text or _text(node),
+        "json": text or as_text(node),
     }
 
 
@@ -116,11 +116,11 @@ def parse_bundles(raw: DataFrame) -> DataFrame:
                 batch = whole.slice(start, ROWS)
                 valid, updated, leaves, depths = [], [], [], []
                 for text in batch.column(2).to_pylist():
-                    document, ok = _load(text)
+                    document, ok = load_json(text)
                     meta = document.get("meta") if isinstance(document, dict) else None
                     found, depth = _leaves(document, text)
                     valid.append(ok)
-                    updated.append(_text(meta.get("lastUpdated")) if isinstance(meta, dict) else None)
+                    updated.append(as_text(meta.get("lastUpdated")) if isinstance(meta, dict) else None)
                     leaves.append(found)
                     depths.append(depth)
                 arrays = [pa.array(valid), pa.array(updated, pa.string()), pa.array(leaves, pa.list_(_LEAF_ARROW)), pa.array(depths, pa.int32())]

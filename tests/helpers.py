@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from carewright.storage import fresh_folder
 from carewright.store import ClinicalStore
 
 CPT = "http://www.ama-assn.org/go/cpt"
 LOINC = "http://loinc.org"
 SNOMED = "http://snomed.info/sct"
 
-# Made-up value sets: each name maps to (system, code) members.
+# Small value sets of real codes: each name maps to (system, code) members.
 VALUESETS = {
     "OfficeVisit": [(CPT, "99201")],
     "PapTest": [(LOINC, "10524-7")],
@@ -68,4 +69,4 @@ def store_from(spark, files: list[tuple[str, str, str]]) -> ClinicalStore:
     rows = [(b, dt.datetime.fromisoformat(t), j) for b, t, j in files]
     bundles = spark.createDataFrame(rows, "bundle_id string, received_at timestamp_ntz, json string")
     vs = spark.createDataFrame(valueset_rows(), "file_name string, json string")
-    return ClinicalStore(spark, bundles, vs)
+    return ClinicalStore(spark, bundles, vs, current_path=f"{fresh_folder(spark, 'store')}/current")

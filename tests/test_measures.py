@@ -98,5 +98,6 @@ def test_low_ldl_uses_max_in_mg_dl(spark):
         ("b3", "2019-07-01 00:00:00", bundle("seventy", stroke_dx, stay("e"), ldl("o1", 70))),
         ("b4", "2019-07-01 00:00:00", bundle("none", stroke_dx, stay("e"))),
     ]
-    got = [(r["patient_id"], float(r["max_ldl"])) for r in statin.low_ldl_encounters(store_from(spark, files)).collect()]
+    store = store_from(spark, files)
+    got = [(r["patient_id"], float(r["max_ldl"])) for r in statin.low_ldl_encounters(store, statin.stroke_encounters(store)).collect()]
     assert got == [("low", 69.0)]
