@@ -48,3 +48,29 @@ def test_words_with_similar_hashes_have_own_scores(spark):
     model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
     scores = toxicity.scores_of(model, hashes[None, [clean, toxic]])
     assert scores[0] < -toxicity.DRIFT and scores[1] > 0
+
+
+def test_segments_against_direct_search():
+    def best_first(scores, start):
+        """The run with the highest sum, then the same on both sides of it."""
+        sums = {(a, b): scores[a : b + 1].sum() for a in range(len(scores)) for b in range(a, len(scores))}
+        if not sums or max(sums.values()) <= 0:
+            return []
+        a, b = max(sums, key=lambda run: (round(sums[run], 9), run[0] - run[1]))
+        return best_first(scores[:a], start) + [(start + a, start + b, round(float(sums[a, b]), 5))] + best_first(scores[b + 1 :], start + b + 1)
+
+    rng = np.random.default_rng(4)
+    for _ in range(150):
+        scores = rng.normal(-0.2, 1, rng.integers(0, 25))
+        assert [(a, b, round(s, 5)) for a, b, s in toxicity.maximal_segments(scores, 0.0)] == best_first(scores, 0)
+
+
+def test_odd_rows_and_tables(spark):
+    # Made-up texts, with an invented insult.
+    texts = ["ka lo grumpf", "ka lo mi", "ka lo mi", None, "", "12 !", "mi " * 50_000, "grumpf " * 50_000]
+    docs = spark.createDataFrame([(i // 2, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string")
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, None), (None, 1), (0, 1)], "doc_id long, toxic int")
+    for some_docs, some_labels in ((docs, labels), (docs, labels.limit(0)), (docs.limit(0), labels)):
+        rows = toxicity.score(some_docs, toxicity.fit(some_docs, some_labels), ["doc_id"]).collect()
+        assert len(rows) == some_docs.count()
+        assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in rows)
