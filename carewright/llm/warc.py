@@ -84,7 +84,8 @@ def write_archives(pages: DataFrame, key: str, url: str, payload: str, captured_
     digests = pages.select(F.col(key).alias("id"), F.sha1(body.cast("binary")).alias("digest"), F.octet_length(body).alias("bytes"))
     shared = digests.where(F.col("bytes") >= least_revisit).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     shared = write_once(shared.where("n > 1").select("digest", "first"), "shared-payloads")
-    time = F.date_format(F.coalesce(F.col(captured_at).cast("timestamp"), F.timestamp_seconds(F.lit(0))), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    captured = F.coalesce(F.col(captured_at).cast("timestamp"), F.timestamp_seconds(F.lit(0)))
+    time = F.date_format(F.to_utc_timestamp(captured, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     rows = pages.select(F.col(key).alias("id"), F.coalesce(url, F.lit("about:blank")).alias("uri"), time.alias("date"), body.alias("body"), F.sha1(body.cast("binary")).alias("digest"))
     rows = rows.join(sent_if_short(shared), "digest", "left").select("id", "uri", "date", "body", F.when(F.col("first") != F.col("id"), F.col("first")).alias("refers_to"))
     folder = fresh_folder(pages.sparkSession, "archives")
@@ -194,7 +195,8 @@ def capture_history(archives: DataFrame) -> DataFrame:
     """Every capture in ``archives (archive)``, ordered by URL key and time across partitions.
 
     Size and digest are those of the full payload, computed again from what was stored; a revisit
-    names the page that holds its payload.
+    names the page that holds its payload.  There are as many parts as archives, so a part holds about
+    as many captures as one archive, however many there are, and a much captured URL may span several.
     """
 
     def scan(batches):
@@ -222,4 +224,4 @@ def capture_history(archives: DataFrame) -> DataFrame:
 
     n = max(archives.count(), 1)
     runs = write_once(archives.repartition(n, "archive").mapInArrow(scan, CAPTURE), "capture-runs")
-    return runs.repartitionByRange("url_key", "captured_at", "archive", "record_offset").mapInArrow(merge, CAPTURE)
+    return runs.repartitionByRange(n, "url_key", "captured_at", "archive", "record_offset").mapInArrow(merge, CAPTURE)

@@ -29,3 +29,24 @@ def test_each_stage_on_odd_rows(spark, tmp_path):
     assert 1.2 * 61 < mixed.count() < 1.8 * 61
     batches = corpus_pipeline.training_batches(spark, mixed, str(tmp_path))
     assert batches.count() == mixed.count()
+
+
+def test_no_document_is_lost_for_lack_of_languages_or_own_ids(spark, tmp_path):
+    # Made-up documents of invented words; rows share ids, or have none, and only some of their texts are copies.
+    rng = random.Random(4)
+    say = lambda n: " ".join("".join(rng.choice(["ka", "lo", "mi", "te", "ru"]) for _ in range(3)) for _ in range(n))
+    a, b, c, d = (say(60) for _ in range(4))
+    rows = [(1, a), (1, b), (1, a), (2, b + " end"), (None, c), (None, c), (None, d), (3, "12 34"), (4, None), (5, "lo " * 40_000), (6, "")]
+    docs = spark.createDataFrame([(i, t, None, "s") for i, t in rows], "doc_id long, text string, lang string, source string")
+    known = corpus_pipeline.known_languages(spark, docs, str(tmp_path))
+    assert sorted(known.toPandas()["text"]) == sorted(t for _, t in rows if t and t != "12 34")
+    kept = [tuple(r) for r in corpus_pipeline.one_of_each(spark, known, str(tmp_path)).select("doc_id", "text").collect()]
+    key = lambda r: (r[0] or 0, r[1])
+    assert sorted(kept, key=key) == sorted([(1, a), (1, b), (None, c), (None, d), (5, "lo " * 40_000)], key=key)
+
+
+def test_every_stage_on_an_empty_table(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, str(tmp_path)).count() == 0

@@ -24,6 +24,18 @@ def test_round_trip_and_history(spark):
     assert [(r.url_key, r.captured_at) for r in got] == sorted((r.url_key, r.captured_at) for r in got)
 
 
+def test_times_are_utc_in_any_session_and_repeated_rows_stay(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        pages = spark.createDataFrame([(1, "u", "a", 1_700_000_000)] * 2 + [(2, "u", "a", 1_700_000_060)], "page_id long, url string, html string, s long")
+        pages = pages.selectExpr("*", "timestamp_seconds(s) as at")
+        got = warc.capture_history(warc.write_archives(pages, "page_id", "url", "html", "at")).collect()
+        assert [(r.page_id, r.captured_at, r.record_type) for r in got] == [(1, "2023-11-14T22:13:20Z", "response")] * 2 + [(2, "2023-11-14T22:14:20Z", "revisit")]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_small_payloads_are_never_revisits(spark):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "long"), (4, "u", "long")], "page_id long, url string, html string").selectExpr("*", "cast(null as timestamp) as at")
     got = warc.capture_history(warc.write_archives(pages, "page_id", "url", "html", "at", least_revisit=3)).collect()
