@@ -28,8 +28,13 @@ def _where(docs: DataFrame, judge: Callable[[DataFrame, list[str], str], DataFra
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: without text, or without a single letter."""
+    """Drop documents in no language: without text, or without a single letter.
+
+    Where no document names its language there is none to tell apart, and all with letters stay.
+    """
     model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return _where(docs, lambda d, keep, text: language_id.predict(d, model, keep, text), f"lang_pred <> '{language_id.UNDETERMINED}'")
 
 
@@ -42,17 +47,17 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies, that with the smallest id.
 
-    Of rows that repeat an id, one stays.
+    Rows that share an id or have none are told apart by their place in the order of ids, so they go
+    only if their texts are copies.
     """
-    groups = shingle_join.similar_texts(docs)
-    copies = write_once(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    kept = docs.join(sent_if_short(copies), "doc_id", "left_anti").select(docs.columns)
-    repeated = write_once(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
-    if repeated.isEmpty():
-        return kept
-    some = sent_if_short(repeated)
-    once = kept.join(some, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(some, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    key, keyed = "doc_id", docs
+    odd = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    if not write_once(odd, "repeated-ids").isEmpty():
+        key = "__place"
+        keyed = write_once(docs.orderBy(F.col("doc_id").asc_nulls_last(), "text").withColumn(key, F.monotonically_increasing_id()), "numbered")
+    groups = shingle_join.similar_texts(keyed, key=key)
+    copies = write_once(groups.where(F.col(key) != F.col("component_id")).select(key), "near-copies")
+    return keyed.join(sent_if_short(copies), key, "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
