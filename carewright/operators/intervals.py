@@ -5,8 +5,8 @@ Both are written to stay linear when one patient holds a large share of the rows
 * :func:`band_join` turns "``t`` within ``[lo, hi]``" into an equi join on ``(keys, bucket)``:
   right rows fall in exactly one time bucket, left rows enumerate the few buckets their window
   covers.  No per-patient cross product is formed; each matching pair is produced once.
-* :func:`collapse_intervals` merges first within ``(keys, month of start)`` and then merges the
-  much smaller set of partial islands per key, so a hot key is spread over many tasks.
+* :func:`collapse_intervals` compares intervals within ``(keys, month of start)`` only, so a hot key is
+  spread over many tasks; between months it carries one latest end and one island start for each month.
 """
 
 from __future__ import annotations
@@ -32,8 +32,7 @@ def band_join(
 ) -> DataFrame:
     """Pairs of rows with equal ``keys`` and ``right[t]`` in ``[left[lo], left[hi]]``.
 
-    A null ``hi`` means unbounded above; such rows take an exact keys-only join (rare: open
-    stays).  A null ``lo`` or ``t`` never matches.  ``how`` is ``inner`` or ``left`` (left rows
+    A null ``lo``, ``hi`` or ``t`` never matches.  ``how`` is ``inner`` or ``left`` (left rows
     without a partner kept once, right columns null; ``row_key`` names the left row's unique,
     non-null key columns).  Column names of the two sides other
     than ``keys`` must be distinct.
@@ -48,8 +47,6 @@ def band_join(
     )
     in_window = (F.col(t) >= F.col(lo)) & (F.col(t) <= F.col(hi))
     pairs = bounded.join(r, keys + ["_bucket"]).where(in_window).select(*lcols, *rcols)
-    open_ended = left.where(F.col(lo).isNotNull() & F.col(hi).isNull())
-    pairs = pairs.unionByName(open_ended.join(right.where(F.col(t).isNotNull()), keys).where(F.col(t) >= F.col(lo)).select(*lcols, *rcols))
     if how == "inner":
         return pairs
     if how != "left":
@@ -63,30 +60,32 @@ def band_join(
     return pairs.unionByName(unmatched)
 
 
-def _collapse_once(df: DataFrame, keys: list[str], start: str, end: str, weight: str) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.col(start), F.col(end))
-    prev_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    new_island = F.when(
-        prev_end.isNull() | (F.col(start) > F.timestamp_add("MILLISECOND", F.lit(1), prev_end)), F.lit(1)
-    ).otherwise(F.lit(0))
-    marked = df.withColumn("_new", new_island).withColumn(
-        "_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return marked.groupBy(*keys, "_island").agg(
-        F.min(start).alias(start), F.max(end).alias(end), F.sum(weight).alias(weight)
-    ).drop("_island")
+def _carried(months: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """``column`` of each ``(keys, month)`` replaced by its greatest value in earlier months."""
+    earlier = Window.partitionBy(*keys).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    return months.select(*keys, "_month", F.max(column).over(earlier).alias(column))
 
 
 def collapse_intervals(
     df: DataFrame, keys: list[str], start: str, end: str, count_col: str = "interval_count"
 ) -> DataFrame:
     """Merge closed intervals per key that overlap or meet (next start at most 1 ms after the
-    running end).  Returns ``keys, start, end, count_col`` (intervals merged into each island).
+    latest end so far).  Returns ``keys, start, end, count_col`` (intervals merged into each island).
     """
-    spans = df.select(*keys, start, end, F.lit(1).cast("bigint").alias(count_col))
+    spans = df.select(*keys, start, end, F.trunc(F.to_date(F.col(start)), "month").alias("_month"))
     spans = spans.where(F.col(start).isNotNull() & F.col(end).isNotNull())
-    # Pass 1: within (keys, month of start) - spreads a hot key over many window partitions.
-    spans = spans.withColumn("_month", F.trunc(F.to_date(F.col(start)), "month"))
-    partial = _collapse_once(spans, keys + ["_month"], start, end, count_col).drop("_month")
-    # Pass 2: merge the partial islands per key (islands never grow in number).
-    return _collapse_once(partial, keys, start, end, count_col)
+    month = [*keys, "_month"]
+    latest = _carried(spans.groupBy(*month).agg(F.max(end).alias("_latest")), keys, "_latest")
+
+    inside = Window.partitionBy(*month).orderBy(start, end)
+    before = F.greatest("_latest", F.max(end).over(inside.rowsBetween(Window.unboundedPreceding, -1)))
+    opens = before.isNull() | (F.col(start) > F.timestamp_add("MILLISECOND", F.lit(1), before))
+    marked = spans.join(latest, month).withColumn("_opens", F.when(opens, F.col(start)))
+    marked = marked.withColumn("_island", F.max("_opens").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    merged = [F.min(start).alias(start), F.max(end).alias(end)]
+    pieces = marked.groupBy(*month, "_island").agg(*merged, F.count("*").alias(count_col))
+
+    # A month's first piece may continue the island that was last opened before.
+    opened = _carried(pieces.groupBy(*month).agg(F.max("_island").alias("_opened")), keys, "_opened")
+    islands = pieces.join(opened, month).withColumn("_island", F.coalesce("_island", "_opened"))
+    return islands.groupBy(*keys, "_island").agg(*merged, F.sum(count_col).alias(count_col)).drop("_island")

@@ -163,7 +163,7 @@ def unmapped_codes(store: ClinicalStore) -> DataFrame:
     counts = marked.where(~known).groupBy("resource_type", "system", "code").agg(
         F.count("*").alias("resource_count"), F.count_distinct("patient_id").alias("patient_count"), F.count_if(~F.col("matched")).alias("unmatched_count")
     )
-    sets = store.terminology.groupBy("code").agg(F.collect_set(F.struct("system", "name")).alias("sets"))
+    sets = store.terminology.where("system is not null").groupBy("code").agg(F.collect_set(F.struct("system", "name")).alias("sets"))
     elsewhere = F.filter("sets", lambda s: ~s["system"].eqNullSafe(F.col("system")))
     names = F.array_sort(F.array_distinct(F.transform(elsewhere, lambda s: s["name"])))
     return counts.join(sets, "code", "left").select(
