@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carewright.plans import cervical, ingest
 from carewright.sources.bundles import kept_leaves, parse_bundles, with_ownership
-from carewright.storage import hadoop_path, shared_folder
+from carewright.storage import fresh_folder, hadoop_path, shared_folder
 from carewright.store import ClinicalStore, merge_versions
 
 LANDING_SCHEMA = "bundle_id string, received_at timestamp_ntz, json string"
@@ -67,7 +67,11 @@ class BundleStream:
             if with_measure:
                 touched = files.where(F.col("valid") & F.col("owner_id").isNotNull()).select(F.col("owner_id").alias("patient_id")).distinct()
                 versions = self.spark.read.parquet(self.versions_path).drop("batch_id")
-                store = ClinicalStore(self.spark, None, self.valueset_files, kept=versions.join(touched, "patient_id", "left_semi"))
+                # The touched patients' tables are written once and read by every definition.
+                store = ClinicalStore(
+                    self.spark, None, self.valueset_files, kept=versions.join(touched, "patient_id", "left_semi"),
+                    current_path=os.path.join(fresh_folder(self.spark, "touched-patients"), "current"),
+                )
                 _write_batch(cervical.cervical_screening(store), self.results_path, batch_id)
         finally:
             files.unpersist()
