@@ -173,9 +173,12 @@ def hospitalization_with_observation(store: ClinicalStore) -> DataFrame:
     )
 
 
-def vte_icu_windows(store: ClinicalStore) -> DataFrame:
-    """First ICU location inside each stay and the day windows of the VTE measures."""
-    hosp = hospitalization_with_observation(store)
+def vte_icu_windows(store: ClinicalStore, hosp: DataFrame | None = None) -> DataFrame:
+    """First ICU location inside each stay and the day windows of the VTE measures.
+
+    ``hosp``: the result of ``hospitalization_with_observation``, if it is stored already.
+    """
+    hosp = hospitalization_with_observation(store) if hosp is None else hosp
     enc = store.encounter.select("patient_id", F.col("id").alias("encounter_id"), "location", F.col("period").alias("stay_period"))
     locs = enc.select("patient_id", "encounter_id", "stay_period", F.posexplode("location").alias("position", "l")).select(
         "patient_id",

@@ -49,8 +49,9 @@ def hospitalization_window_runs(store: ClinicalStore, checked: DataFrame) -> Dat
     key = ["patient_id", "encounter_id"]
     runs = _valid(checked, "hospitalization")
     chosen = split_patient(hospitalization.inpatient_encounters(PeriodsView(store, runs), PeriodOfPatient()).select(key))
-    stays = hospitalization.hospitalization_with_observation(store).select(*key, "hosp_start", "hosp_end", "length_days")
-    windows = hospitalization.vte_icu_windows(store)
+    hosp = write_once(hospitalization.hospitalization_with_observation(store), "hospitalizations")
+    stays = hosp.select(*key, "hosp_start", "hosp_end", "length_days")
+    windows = hospitalization.vte_icu_windows(store, hosp)
     return _per_run(runs, chosen).join(stays.join(windows, key), key, "left").select("run_id", *stays.columns, *windows.columns[2:])
 
 
@@ -72,7 +73,9 @@ def evaluate_measure_runs(store: ClinicalStore, requested: DataFrame) -> DataFra
     mp = PeriodOfPatient()
     cervical_rows = cervical.cervical_flags(PeriodsView(store, _valid(checked, "cervical")), mp)
     statin_rows = statin.statin_discharge(PeriodsView(store, _valid(checked, "statin")), mp)
-    counts = _counts(cervical_rows, "cervical").unionByName(_counts(statin_rows, "statin"))
+    # Stored one by one, so that no plan holds both measures.
+    counts = [write_once(_counts(rows, kind), "run-counts") for rows, kind in ((cervical_rows, "cervical"), (statin_rows, "statin"))]
+    counts = counts[0].unionByName(counts[1])
     done = F.col("status") == "pending"
     counted = done & F.col("kind").isin("cervical", "statin")
     # A period without any encounter or patient has no row of counts, but a count of none.
