@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from carewright.operators.intervals import band_join
 from carewright.period import DEFAULT_PERIOD, Period

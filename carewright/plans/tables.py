@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carewright.functions import fhirtime as ft
 from carewright.operators import resources as R
 from carewright.operators.intervals import collapse_intervals
 from carewright.plans import common

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carewright.plans import cervical, ingest
+from carewright.plans import cervical
 from carewright.sources.bundles import kept_leaves, parse_bundles, with_ownership
 from carewright.storage import fresh_folder, hadoop_path, shared_folder
 from carewright.store import ClinicalStore, merge_versions
