@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from carewright.operators import elements
-from carewright.plans import cervical, common, followup, frailty, hospitalization, ingest, reporting, runs, statin, tables
+from carewright.plans import cervical, common, followup, frailty, history, hospitalization, ingest, reporting, runs, statin, tables
 from carewright.sources.runs import read_measure_runs, validate_runs
 from carewright.sources.valuesets import load_valuesets, read_valueset_files, valueset_file_audit
 from carewright.storage import write_once
@@ -338,6 +338,10 @@ def screening_near_misses(spark: SparkSession, folder: str) -> DataFrame:
     return followup.screening_near_misses(_store(spark, folder))
 
 
+def cervical_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.cervical_status_history(_store(spark, folder))
+
+
 def measure_summary_by_race(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.measure_summary_by_race(_store(spark, folder))
 

@@ -7,7 +7,7 @@ conditioned on the denominator.  Nesting happens only in the population summary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewright.functions import fhirtime as ft
@@ -98,12 +98,16 @@ def surgical_absence_of_cervix(store: ClinicalStore, mp: Period = DEFAULT_PERIOD
     ).select("patient_id", F.col("id").alias("procedure_id"), end.alias("performed_end"))
 
 
+def eligible(mp: Period) -> Column:
+    """Female and aged 23-64 at MP start, by a patient's row; null if unknown."""
+    return (F.col("gender") == "female") & ft.whole_years(F.col("birth_date"), mp.first_day()).between(23, 64)
+
+
 def initial_population(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     """Three-valued: female, aged 23-64 at MP start, with a qualifying visit."""
     pts = store.patient.select("patient_id", "gender", "birth_date")
     pts = common.flag_per_patient(pts, common.qualifying_encounters(store, mp), "has_visit")
-    age = ft.whole_years(F.col("birth_date"), mp.first_day())
-    ip = (F.col("gender") == "female") & age.between(23, 64) & F.col("has_visit")
+    ip = eligible(mp) & F.col("has_visit")
     return pts.select("patient_id", ip.alias("initial_population"), ip.alias("denominator"))
 
 
