@@ -22,13 +22,13 @@ def screen_patient_folder(spark: SparkSession, patients: str, valuesets: str, ou
     the reason.  Returns the path, the patient and the populations of each file that is not rejected.
     """
     received = read_files(spark, patients).select(F.col("path").alias("bundle_id"), F.col("modified").alias("received_at"), F.col("text").alias("json"))
-    files = with_ownership(parse_bundles(received))
+    files = write_once(with_ownership(parse_bundles(received)), "patient-files")
     # The file is part of the patient's key, so files of one patient never meet.
     own = F.struct("bundle_id", F.col("patient_id").alias("patient")).alias("patient_id")
     kept = kept_leaves(files)
     kept = kept.select(own, *[c for c in kept.columns if c != "patient_id"])
     sets = read_files(spark, valuesets).select(F.col("path").alias("file_name"), F.col("text").alias("json"))
-    store = ClinicalStore(spark, None, sets, kept=kept, current_path=f"{fresh_folder(spark, 'patient-files')}/current")
+    store = ClinicalStore(spark, None, sets, kept=kept, current_path=f"{fresh_folder(spark, 'patient-tables')}/current")
 
     screened = write_once(cervical.cervical_screening(store, mp), "cervical-screening")
     lines = render_results(store, screened).select(F.concat_ws("\n", "patient_id.bundle_id", "text").alias("text"))

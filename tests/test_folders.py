@@ -1,4 +1,5 @@
 from carewright.plans.folders import screen_patient_folder
+from carewright.sources.folders import read_files
 from tests.helpers import CPT, LOINC, bundle, coded, valueset_rows
 
 
@@ -21,3 +22,12 @@ def test_every_file_by_itself(spark, tmp_path):
     assert text.count("Numerator: true\n") == 2 and "négatif" in text and text.count("/patients/") == 3
     rejected = "".join(p.read_text() for p in (tmp_path / "out" / "rejected").glob("part-*")).splitlines()
     assert sorted(line.partition("/patients/")[2] for line in rejected) == ["blank.json\tbad_json", "cut.json\tbad_json", "none.json\tno_patient"]
+
+
+def test_small_files_are_read_many_to_a_task(spark, tmp_path):
+    for i in range(300):
+        (tmp_path / str(i % 50)).mkdir(exist_ok=True)
+        (tmp_path / str(i % 50) / f"{i}.txt").write_text(f"text {i}")
+    found = read_files(spark, str(tmp_path))
+    assert sorted(r.text for r in found.collect()) == sorted(f"text {i}" for i in range(300))
+    assert len(found.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
