@@ -127,15 +127,6 @@ def numerator(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     return common.flag_per_patient(store.patient.select("patient_id"), hits, "numerator")
 
 
-def _id_lists(df: DataFrame, id_col: str, name: str) -> DataFrame:
-    return df.groupBy("patient_id").agg(F.array_sort(F.collect_set(id_col)).alias(name))
-
-
-def _code_lists(df: DataFrame, name: str) -> DataFrame:
-    key = F.concat(F.coalesce("system", F.lit("")), F.lit("|"), F.coalesce("code", F.lit("")))
-    return df.groupBy("patient_id").agg(F.array_sort(F.collect_set(key)).alias(name))
-
-
 LIST_COLUMNS = (
     "pap_with_results",
     "pap_within_3_years",
@@ -160,33 +151,30 @@ def cervical_flags(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFra
 
 
 def cervical_screening(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
-    """All definitions for every patient: flags, sorted id lists and supplemental data.
-
-    Patients are left-joined to one small per-patient aggregate per definition; every join is
-    keyed by ``patient_id``, so the exchanges line up on one hash partitioning.
-    """
-    out = cervical_flags(store, mp)
-    lists = [
-        _id_lists(pap_with_results(store), "observation_id", "pap_with_results"),
-        _id_lists(pap_within_3_years(store, mp), "observation_id", "pap_within_3_years"),
-        _id_lists(pap_within_5_years(store, mp), "observation_id", "pap_within_5_years"),
-        _id_lists(pap_with_hpv_within_5_years(store, mp), "observation_id", "pap_with_hpv_within_5_years"),
-        _id_lists(absence_of_cervix(store, mp), "condition_id", "absence_of_cervix"),
-        _id_lists(surgical_absence_of_cervix(store, mp), "procedure_id", "surgical_absence_of_cervix"),
-        _code_lists(common.sde_race(store), "sde_race"),
-        _code_lists(common.sde_ethnicity(store), "sde_ethnicity"),
-        _id_lists(common.sde_payer(store), "payer_code", "sde_payer"),
-    ]
-    for df in lists:
-        out = out.join(df, "patient_id", "left")
-    empty = F.array().cast("array<string>")
-    return out.select(
+    """All definitions for every patient: flags, sorted id lists and supplemental data."""
+    code = F.concat(F.coalesce("system", F.lit("")), F.lit("|"), F.coalesce("code", F.lit("")))
+    found = {
+        "visit": common.qualifying_encounters(store, mp).select("patient_id", F.lit(None).alias("item")),
+        "hospice": common.hospice_patients(store, mp).select("patient_id", F.lit(None).alias("item")),
+        "pap_with_results": pap_with_results(store).select("patient_id", F.col("observation_id").alias("item")),
+        "pap_within_3_years": pap_within_3_years(store, mp).select("patient_id", F.col("observation_id").alias("item")),
+        "pap_within_5_years": pap_within_5_years(store, mp).select("patient_id", F.col("observation_id").alias("item")),
+        "pap_with_hpv_within_5_years": pap_with_hpv_within_5_years(store, mp).select("patient_id", F.col("observation_id").alias("item")),
+        "absence_of_cervix": absence_of_cervix(store, mp).select("patient_id", F.col("condition_id").alias("item")),
+        "surgical_absence_of_cervix": surgical_absence_of_cervix(store, mp).select("patient_id", F.col("procedure_id").alias("item")),
+        "sde_race": common.sde_race(store).select("patient_id", code.alias("item")),
+        "sde_ethnicity": common.sde_ethnicity(store).select("patient_id", code.alias("item")),
+        "sde_payer": common.sde_payer(store).select("patient_id", F.col("payer_code").alias("item")),
+    }
+    patients = store.patient.select("patient_id", eligible(mp).alias("eligible"), common.sex_code().alias("sde_sex"))
+    population = F.col("eligible") & common.any_of("visit")
+    return common.with_found(patients, found).select(
         "patient_id",
-        "initial_population",
-        "denominator",
-        "denominator_exclusion",
-        "numerator",
-        *[F.coalesce(c, empty).alias(c) for c in LIST_COLUMNS[:6]],
+        population.alias("initial_population"),
+        population.alias("denominator"),
+        common.any_of("hospice", "absence_of_cervix", "surgical_absence_of_cervix").alias("denominator_exclusion"),
+        common.any_of("pap_within_3_years", "pap_with_hpv_within_5_years").alias("numerator"),
+        *[common.items_of(c).alias(c) for c in LIST_COLUMNS[:6]],
         "sde_sex",
-        *[F.coalesce(c, empty).alias(c) for c in LIST_COLUMNS[6:]],
+        *[common.items_of(c).alias(c) for c in LIST_COLUMNS[6:]],
     )

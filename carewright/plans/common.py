@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewright.functions import fhirtime as ft
@@ -41,6 +41,30 @@ def flag_per_patient(patients: DataFrame, hits: DataFrame, name: str) -> DataFra
     return patients.join(keys, "patient_id", "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
+def with_found(patients: DataFrame, found: dict[str, DataFrame]) -> DataFrame:
+    """``patients`` plus ``found``: what each definition found for a patient, as sorted distinct ``(definition, item)``.
+
+    Each table of ``found`` has the columns ``patient_id`` and ``item``; a null item is kept.  All of them meet in one
+    aggregate, so a task sorts its patients once, not once for every definition.
+    """
+    own = [c for c in patients.columns if c != "patient_id"]
+    rows = [df.select("patient_id", F.struct(F.lit(name).alias("definition"), F.col("item").cast("string").alias("item")).alias("found")) for name, df in found.items()]
+    rows.append(patients.select("patient_id", F.struct(F.lit(True).alias("listed"), *own).alias("patient")))
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    gathered = together.groupBy("patient_id").agg(F.first("patient", ignorenulls=True).alias("patient"), F.array_sort(F.collect_set("found")).alias("found"))
+    return gathered.where("patient is not null").select("patient_id", *[F.col("patient")[c].alias(c) for c in own], "found")
+
+
+def items_of(name: str) -> Column:
+    """The items of one definition, without null, from ``found``."""
+    return F.transform(F.filter("found", lambda f: (f["definition"] == name) & f["item"].isNotNull()), lambda f: f["item"])
+
+
+def any_of(*names: str) -> Column:
+    """Whether one of the definitions found anything, from ``found``."""
+    return F.exists("found", lambda f: f["definition"].isin(*names))
+
+
 def patient_table(store: ClinicalStore) -> DataFrame:
     return store.patient.select("patient_id", "gender", "birth_date", "birth_precision")
 
@@ -95,8 +119,13 @@ def has_hospice(store: ClinicalStore, mp: Period = DEFAULT_PERIOD) -> DataFrame:
     return flag_per_patient(store.patient.select("patient_id"), hospice_patients(store, mp), "has_hospice")
 
 
+def sex_code() -> Column:
+    """Administrative code of a patient's gender."""
+    return F.when(F.col("gender") == "male", F.lit("M")).when(F.col("gender") == "female", F.lit("F"))
+
+
 def sde_sex(store: ClinicalStore) -> DataFrame:
-    code = F.when(F.col("gender") == "male", F.lit("M")).when(F.col("gender") == "female", F.lit("F"))
+    code = sex_code()
     return store.patient.select(
         "patient_id",
         code.alias("sex_code"),

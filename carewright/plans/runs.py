@@ -7,8 +7,6 @@ plans and scans is fixed, however many runs are asked for.  Results are stored u
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,11 +136,9 @@ def _statin_results(view: PeriodsView, mp: PeriodOfPatient) -> DataFrame:
         "Statin Allergy": statin.statin_allergy(view).select("patient_id", F.col("allergy_id").alias("item")),
         "Encounter with Max LDL less than 70 mg per dL": statin.low_ldl_encounters(view, stroke).select("patient_id", F.col("encounter_id").alias("item")),
     }
-    items = reduce(DataFrame.unionByName, [rows.withColumn("definition", F.lit(name)) for name, rows in found.items()])
-    lists = items.groupBy("patient_id", "definition").agg(F.array_sort(F.collect_set("item")).alias("items"))
-    names = F.explode(F.array(*map(F.lit, found))).alias("definition")
-    listed = view.patient.select("patient_id", names).join(lists, ["patient_id", "definition"], "left").select(
-        "patient_id", "definition", F.lit(None).cast("boolean").alias("flag"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
+    named = F.explode(F.array(*[F.struct(F.lit(name).alias("definition"), common.items_of(name).alias("items")) for name in found])).alias("d")
+    listed = common.with_found(view.patient.select("patient_id"), found).select("patient_id", named).select(
+        "patient_id", "d.definition", F.lit(None).cast("boolean").alias("flag"), "d.items"
     )
     population = statin.statin_initial_population(view, stroke, mp)
     return listed.unionByName(_named(population, "Initial Population", flag=F.col("initial_population")))

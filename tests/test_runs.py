@@ -80,3 +80,12 @@ def test_many_periods_equal_one_at_a_time_and_read_no_more(spark):
         assert got == sorted((p.start, *r) for p in periods for r in measure(store, p).collect())
         scans = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Relation ")
         assert scans(together) <= scans(measure(PeriodsView(store, bounds.limit(1)), PeriodOfPatient()))
+
+
+def test_definitions_meet_in_one_aggregate(spark):
+    """A join for every definition would hold every patient and period in the memory of a task many times over."""
+    store = small_store(spark)
+    periods = spark.createDataFrame([(dt.datetime(2019, 1, 1), dt.datetime(2019, 12, 31))], "mp_start timestamp_ntz, mp_end timestamp_ntz")
+    screened = cervical.cervical_screening(PeriodsView(store, periods), PeriodOfPatient())
+    # Only a Pap test's age and its HPV tests are looked up in other tables.
+    assert screened._jdf.queryExecution().optimizedPlan().toString().count("Join ") <= 4
